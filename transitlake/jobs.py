@@ -360,5 +360,7 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Run the refresh again: committed steps are skipped, unfinished ones redone."""
-    return full_refresh(spark, root)
+    """Finish the last refresh of this input: committed steps are skipped, unfinished ones redone."""
+    return refresh_plan.resume(
+        spark, raw_positions(spark, root), raw_trips(spark, root), f"{workspace(spark, root)}/refresh"
+    )

@@ -23,9 +23,9 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def read_pointer(spark: SparkSession, table_root: str) -> dict | None:
-    """The committed version record of a table, or None."""
-    hpath, fs = _fs(spark, f"{table_root}/{POINTER}")
+def read_pointer(spark: SparkSession, table_root: str, name: str = POINTER) -> dict | None:
+    """The committed version record of a table (or another named record), or None."""
+    hpath, fs = _fs(spark, f"{table_root}/{name}")
     if not fs.exists(hpath):
         return None
     stream = fs.open(hpath)
@@ -39,15 +39,15 @@ def read_pointer(spark: SparkSession, table_root: str) -> dict | None:
     return json.loads(text) if text else None
 
 
-def write_pointer(spark: SparkSession, table_root: str, record: dict) -> None:
-    """Commit a version: write the pointer to a side file, then rename it over the old pointer."""
-    tmp, fs = _fs(spark, f"{table_root}/{POINTER}.tmp")
+def write_pointer(spark: SparkSession, table_root: str, record: dict, name: str = POINTER) -> None:
+    """Commit a record: write it to a side file, then rename it over the old one."""
+    tmp, fs = _fs(spark, f"{table_root}/{name}.tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(json.dumps(record).encode("utf-8")))
     finally:
         out.close()
-    final, _ = _fs(spark, f"{table_root}/{POINTER}")
+    final, _ = _fs(spark, f"{table_root}/{name}")
     if fs.exists(final):
         fs.delete(final, False)
     fs.rename(tmp, final)
