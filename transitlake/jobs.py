@@ -364,3 +364,28 @@ def resume_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh_plan.resume(
         spark, raw_positions(spark, root), raw_trips(spark, root), f"{workspace(spark, root)}/refresh"
     )
+
+
+# ------------------------------------------------------ partition rebuild --
+
+# Landing instant that splits the first build of the day-partitioned grid from the update.
+REGRID_CUTOFF_UTC = "2024-12-20 00:00:00"
+
+
+def regrid_changed_days(spark: SparkSession, root: str) -> DataFrame:
+    """Build the day-partitioned grid from rows landed before the cutoff, then rebuild only touched days."""
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from transitlake.plans import regrid
+
+    # The cutoff is a UTC instant: its wall clock read as UTC gives the epoch seconds.
+    cutoff = F.timestamp_seconds(F.unix_timestamp(F.lit(REGRID_CUTOFF_UTC).cast("timestamp_ntz")))
+    clean = clean_position_frame(spark, root, keep=("fetched_at",))
+    path = f"{workspace(spark, root)}/grid_by_day/run-{uuid.uuid4().hex[:8]}"
+    first = clean.where(F.col("fetched_at") < cutoff).drop("fetched_at")
+    regrid.write_grid_days(regrid.grid_by_day(first), path, replace_all=True)
+    changed = clean.where(F.col("fetched_at") >= cutoff).drop("fetched_at")
+    regrid.rebuild_days(spark, clean.drop("fetched_at"), changed, path)
+    return regrid.read_grid(spark, path)
