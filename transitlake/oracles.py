@@ -9,6 +9,7 @@ from __future__ import annotations
 from transitlake.operators import combined_sql as c
 from transitlake.operators import positions_sql as p
 from transitlake.operators import trips_sql as t
+from transitlake.sources import responses_sql as r
 
 
 def oracle_queries() -> dict[str, str]:
@@ -64,4 +65,6 @@ def oracle_queries() -> dict[str, str]:
         "passengers_per_vehicle_day": c.PASSENGERS_PER_VEHICLE_DAY_SQL,
         "line_code_conflicts": c.LINE_CODE_CONFLICTS_SQL,
         "layer_reconcile": c.LAYER_RECONCILE_SQL,
+        "land_position_responses": r.LAND_POSITION_RESPONSES_SQL,
+        "response_rejections": r.RESPONSE_REJECTIONS_SQL,
     }
