@@ -29,49 +29,56 @@ from transitlake.operators.positions import has_vehicle
 DAY = "_day"
 
 
+def with_day_key(df: DataFrame, ts: str = "timestamp") -> DataFrame:
+    """Add the (vehicle, day) partition column used by the ordered windows, once."""
+    return df if DAY in df.columns else df.withColumn(DAY, F.to_date(F.col(ts)))
+
+
 def previous_report(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Add ``prev_<c>`` for each column in ``carry``: the values of the previous row of the same key.
 
     Rows are ordered by ``order`` (its first column must be the timestamp);
-    the first row of a key gets NULLs.  Windows run per (key, day).
+    the first row of a key gets NULLs.  The window runs per (key, day); the
+    last row of each vehicle-day is aggregated from the already partitioned
+    rows, linked to the next active day by a window over the small day table,
+    and joined back on (key, day), so the big side is shuffled once.
+    The result keeps the ``_day`` column.
     """
-    ts = order[0]
-    base = df.withColumn(DAY, F.to_date(F.col(ts)))
+    base = with_day_key(df, order[0])
     within = Window.partitionBy(key, DAY).orderBy(*order)
-    lagged = base.withColumns({f"prev_{c}": F.lag(c).over(within) for c in carry}).withColumn(
+    lagged = base.withColumns({f"_lag_{c}": F.lag(c).over(within) for c in carry}).withColumn(
         "_first", F.row_number().over(within) == 1
     )
-    # Last row of every (key, day), then the previous active day's last row per key.
-    last_of_day = base.groupBy(key, DAY).agg(F.max(F.struct(*order, *[c for c in carry if c not in order])).alias("_last"))
-    by_day = Window.partitionBy(key).orderBy(DAY)
+    payload = [*order, *[c for c in carry if c not in order]]
+    last_of_day = lagged.groupBy(key, DAY).agg(F.max(F.struct(*payload)).alias("_last"))
     day_links = last_of_day.select(
-        key, DAY, F.lag("_last").over(by_day).alias("_prev_last")
+        key, DAY, F.lag("_last").over(Window.partitionBy(key).orderBy(DAY)).alias("_prev_last")
     )
-    firsts = lagged.where(F.col("_first")).drop(*[f"prev_{c}" for c in carry])
-    firsts = firsts.join(day_links, on=[key, DAY], how="left").select(
-        *firsts.columns, *[F.col(f"_prev_last.{c}").alias(f"prev_{c}") for c in carry]
-    )
-    rest = lagged.where(~F.col("_first"))
-    return firsts.unionByName(rest).drop("_first", DAY)
+    joined = lagged.join(day_links, on=[key, DAY], how="left")
+    prev = {
+        f"prev_{c}": F.when(F.col("_first"), F.col(f"_prev_last.{c}")).otherwise(F.col(f"_lag_{c}"))
+        for c in carry
+    }
+    return joined.withColumns(prev).drop("_first", "_prev_last", *[f"_lag_{c}" for c in carry])
 
 
 def running_count(df: DataFrame, key: str, order: Sequence[str], flag: str, name: str) -> DataFrame:
     """Add ``name`` = number of rows with ``flag`` true up to and including each row, per key.
 
     The running count is taken per (key, day) and offset by the flagged rows
-    of the key's earlier days, taken from a day-level table.
+    of the key's earlier days, taken from a day-level table.  The result keeps
+    the ``_day`` column.
     """
-    ts = order[0]
-    base = df.withColumn(DAY, F.to_date(F.col(ts)))
+    base = with_day_key(df, order[0])
     within = Window.partitionBy(key, DAY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     counted = base.withColumn("_in_day", F.sum(F.col(flag).cast("long")).over(within))
-    per_day = base.groupBy(key, DAY).agg(F.sum(F.col(flag).cast("long")).alias("_n"))
+    per_day = counted.groupBy(key, DAY).agg(F.sum(F.col(flag).cast("long")).alias("_n"))
     earlier = Window.partitionBy(key).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_day.select(key, DAY, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (
         counted.join(offsets, on=[key, DAY], how="left")
         .withColumn(name, F.col("_in_day") + F.col("_offset"))
-        .drop("_in_day", "_offset", DAY)
+        .drop("_in_day", "_offset")
     )
 
 
@@ -94,7 +101,7 @@ def vehicle_hops(clean: DataFrame, jump_kmh: float = 150.0, radius: float = EART
     """
     fixes = usable_fixes(clean)
     linked = previous_report(fixes, "veiculo", ["timestamp", "lat", "lon"], ["timestamp", "lat", "lon"])
-    linked = linked.where(F.col("prev_timestamp").isNotNull())
+    linked = linked.where(F.col("prev_timestamp").isNotNull()).drop(DAY)
     dist = haversine_m("prev_lat", "prev_lon", "lat", "lon", radius)
     secs = wall_seconds("timestamp") - wall_seconds("prev_timestamp")
     speed = F.when(secs != 0, dist / secs * F.lit(3.6))
@@ -136,13 +143,13 @@ def report_gaps(clean: DataFrame, min_gap_s: int = 600) -> DataFrame:
 def vehicle_sessions(clean: DataFrame, max_silence_s: int = 1800) -> DataFrame:
     """Service sessions per vehicle, split by silences longer than ``max_silence_s``."""
     rows = clean.where(F.col("timestamp").isNotNull() & has_vehicle())
-    times = rows.groupBy("veiculo", "timestamp").agg(
+    times = rows.groupBy("veiculo", F.to_date("timestamp").alias(DAY), "timestamp").agg(
         F.count(F.lit(1)).alias("n"), F.collect_set("linha").alias("ls")
     )
     linked = previous_report(times, "veiculo", ["timestamp"], ["timestamp"])
     gap = wall_seconds("timestamp") - wall_seconds("prev_timestamp")
     starts = linked.withColumn("_start", F.col("prev_timestamp").isNull() | (gap > max_silence_s))
-    numbered = running_count(starts, "veiculo", ["timestamp"], "_start", "sessao")
+    numbered = running_count(starts, "veiculo", ["timestamp"], "_start", "sessao").drop(DAY)
     sessions = numbered.groupBy("veiculo", "sessao").agg(
         F.min("timestamp").alias("inicio"), F.max("timestamp").alias("fim"), F.sum("n").alias("relatos")
     )
@@ -162,13 +169,15 @@ def stationary_periods(clean: DataFrame, min_duration_s: int = 600) -> DataFrame
     rows = clean.where(
         F.col("timestamp").isNotNull() & F.col("velocidade_kmh").isNotNull() & has_vehicle()
     )
-    times = rows.groupBy("veiculo", "timestamp").agg(F.min("velocidade_kmh").alias("v"))
+    times = rows.groupBy("veiculo", F.to_date("timestamp").alias(DAY), "timestamp").agg(
+        F.min("velocidade_kmh").alias("v")
+    )
     linked = previous_report(times, "veiculo", ["timestamp"], ["v"])
     stopped = F.col("v") == 0
     flagged = linked.withColumn(
         "_start", stopped & (F.col("prev_v").isNull() | (F.col("prev_v") != 0))
     )
-    numbered = running_count(flagged, "veiculo", ["timestamp"], "_start", "_run")
+    numbered = running_count(flagged, "veiculo", ["timestamp"], "_start", "_run").drop(DAY)
     runs = numbered.where(stopped).groupBy("veiculo", "_run").agg(
         F.min("timestamp").alias("inicio"), F.max("timestamp").alias("fim"), F.count(F.lit(1)).alias("relatos")
     )
