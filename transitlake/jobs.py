@@ -389,3 +389,47 @@ def regrid_changed_days(spark: SparkSession, root: str) -> DataFrame:
     changed = clean.where(F.col("fetched_at") >= cutoff).drop("fetched_at")
     regrid.rebuild_days(spark, clean.drop("fetched_at"), changed, path)
     return regrid.read_grid(spark, path)
+
+
+# ----------------------------------------------------------------- models --
+
+def hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators import models
+
+    return models.hotspot_clusters(clean_position_frame(spark, root), k=20)
+
+
+def stop_detection(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators import models
+
+    return models.stop_detection(clean_position_frame(spark, root))
+
+
+def route_shape_inference(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators import models
+
+    return models.route_shapes(clean_position_frame(spark, root))
+
+
+def trip_track_matching(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators import models
+
+    return models.trip_track_matching(clean_position_frame(spark, root), deduped_trip_frame(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators import models
+
+    return models.demand_forecast(deduped_trip_frame(spark, root))
+
+
+def travel_time_model(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators import models
+
+    return models.fit_travel_time(models.trip_durations(deduped_trip_frame(spark, root)))
+
+
+def speed_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
+    from transitlake.operators import models
+
+    return models.speed_anomalies(clean_position_frame(spark, root))
