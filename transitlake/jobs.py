@@ -257,8 +257,9 @@ def trip_quarantine(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     tagged = quality.quarantine_trips(raw_trips(spark, root))
-    staged = tagged.withColumn("status", F.when(F.col("reason").isNull(), "loadable").otherwise("quarantine"))
-    stored = _written(spark, staged, root, "trip_rows_checked", partition_by=["status"])
+    stored = _written(spark, tagged.where(F.col("reason").isNotNull()), root, "trip_quarantine")
+    loadable = cleaning.clean_trips(tagged.where(F.col("reason").isNull()).drop("reason"))
+    _written(spark, loadable, root, "clean_trips_loadable")
     return quality.trip_quarantine_counts(stored)
 
 
