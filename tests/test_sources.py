@@ -71,6 +71,9 @@ def test_period_files_aligned_by_name(spark, scratch_dir):
         ("02/03/2024", "9206", None, "7", None, "02"),
     ]
     assert sorted(d for d in os.listdir(target) if d.startswith("period=")) == ["period=01", "period=02"]
+    back = trip_files.read_landed_periods(spark, target)
+    assert sorted(r.period for r in back.select("period").distinct().collect()) == ["01", "02"]
+    assert back.count() == 3
 
 
 def test_period_landing_fails_without_files(spark, scratch_dir):

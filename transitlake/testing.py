@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return float(f"{v:.12g}")
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None
