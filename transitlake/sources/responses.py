@@ -2,7 +2,7 @@
 
 Every answer is handled on its own (a map-only job): the JSON body is parsed
 by Spark's JSON reader expression with an explicit schema, so nothing passes
-through the driver.
+through the Spark driver.
 """
 
 from __future__ import annotations
