@@ -106,11 +106,15 @@ def line_components(lines: DataFrame, edges: DataFrame, max_iterations: int = 10
 
     Each round sends every line's label to its vehicle-days and takes the
     smallest label back; it repeats until no label changes.  Labels live in a
-    table of one row per line (broadcast when proven small), and lineage is
-    cut with ``checkpoint()`` into the session's checkpoint folder.
+    table of one row per line (broadcast when proven small), edges are stored
+    once partitioned by vehicle-day, and lineage is cut every round with
+    ``checkpoint()`` into the session's checkpoint folder.
     """
     ensure_checkpoint_dir(lines.sparkSession)
-    labels = lines.select("linha", F.col("linha").alias("label"))
+    # Edges are stored once, hash-partitioned by vehicle-day: every round's
+    # aggregate and join on ``vd`` then reuses that partitioning.
+    edges = edges.repartition("vd").checkpoint(eager=True)
+    labels = lines.select("linha", F.col("linha").alias("label")).checkpoint(eager=True)
     for _ in range(max_iterations):
         lab = broadcast_if_small(labels)
         vd_label = edges.join(lab, "linha").groupBy("vd").agg(F.min("label").alias("vl"))

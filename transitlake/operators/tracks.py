@@ -38,23 +38,28 @@ def previous_report(df: DataFrame, key: str, order: Sequence[str], carry: Sequen
     """Add ``prev_<c>`` for each column in ``carry``: the values of the previous row of the same key.
 
     Rows are ordered by ``order`` (its first column must be the timestamp);
-    the first row of a key gets NULLs.  The window runs per (key, day); the
-    last row of each vehicle-day is aggregated from the already partitioned
-    rows, linked to the next active day by a window over the small day table,
-    and joined back on (key, day), so the big side is shuffled once.
+    the first row of a key gets NULLs.  One window per (key, day) gives each
+    row its predecessor inside the day and the day's last row; the first row
+    of every day carries that into a small day table, where a window over the
+    key links each day to the previous active one.  The day table is derived
+    from window outputs, so both branches share one shuffle of the rows.
     The result keeps the ``_day`` column.
     """
     base = with_day_key(df, order[0])
     within = Window.partitionBy(key, DAY).orderBy(*order)
-    lagged = base.withColumns({f"_lag_{c}": F.lag(c).over(within) for c in carry}).withColumn(
-        "_first", F.row_number().over(within) == 1
-    )
+    whole_day = Window.partitionBy(key, DAY)
     payload = [*order, *[c for c in carry if c not in order]]
-    last_of_day = lagged.groupBy(key, DAY).agg(F.max(F.struct(*payload)).alias("_last"))
-    day_links = last_of_day.select(
-        key, DAY, F.lag("_last").over(Window.partitionBy(key).orderBy(DAY)).alias("_prev_last")
+    lagged = base.withColumns(
+        {
+            **{f"_lag_{c}": F.lag(c).over(within) for c in carry},
+            "_first": F.row_number().over(within) == 1,
+            "_day_last": F.max(F.struct(*payload)).over(whole_day),
+        }
     )
-    joined = lagged.join(day_links, on=[key, DAY], how="left")
+    day_links = lagged.where(F.col("_first")).select(
+        key, DAY, F.lag("_day_last").over(Window.partitionBy(key).orderBy(DAY)).alias("_prev_last")
+    )
+    joined = lagged.drop("_day_last").join(day_links, on=[key, DAY], how="left")
     prev = {
         f"prev_{c}": F.when(F.col("_first"), F.col(f"_prev_last.{c}")).otherwise(F.col(f"_lag_{c}"))
         for c in carry
@@ -66,17 +71,26 @@ def running_count(df: DataFrame, key: str, order: Sequence[str], flag: str, name
     """Add ``name`` = number of rows with ``flag`` true up to and including each row, per key.
 
     The running count is taken per (key, day) and offset by the flagged rows
-    of the key's earlier days, taken from a day-level table.  The result keeps
-    the ``_day`` column.
+    of the key's earlier days, read from the first row of every day (window
+    outputs, so no second pass over the rows).  The result keeps ``_day``.
     """
     base = with_day_key(df, order[0])
-    within = Window.partitionBy(key, DAY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    counted = base.withColumn("_in_day", F.sum(F.col(flag).cast("long")).over(within))
-    per_day = counted.groupBy(key, DAY).agg(F.sum(F.col(flag).cast("long")).alias("_n"))
+    within = Window.partitionBy(key, DAY).orderBy(*order)
+    flagged = F.col(flag).cast("long")
+    counted = base.withColumns(
+        {
+            "_in_day": F.sum(flagged).over(within.rowsBetween(Window.unboundedPreceding, 0)),
+            "_day_total": F.sum(flagged).over(Window.partitionBy(key, DAY)),
+            "_first": F.row_number().over(within) == 1,
+        }
+    )
     earlier = Window.partitionBy(key).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(key, DAY, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    offsets = counted.where(F.col("_first")).select(
+        key, DAY, F.coalesce(F.sum("_day_total").over(earlier), F.lit(0)).alias("_offset")
+    )
     return (
-        counted.join(offsets, on=[key, DAY], how="left")
+        counted.drop("_day_total", "_first")
+        .join(offsets, on=[key, DAY], how="left")
         .withColumn(name, F.col("_in_day") + F.col("_offset"))
         .drop("_in_day", "_offset")
     )
