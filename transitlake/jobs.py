@@ -342,7 +342,11 @@ def sampled_density_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 def land_position_responses(spark: SparkSession, root: str) -> DataFrame:
     """Validate feed answers, store rejections with reasons and the landed raw position records."""
-    checked = responses.parse_envelopes(inputs.position_responses(spark, root))
+    from transitlake.storage import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    # Bodies are parsed once; both outputs read the checkpointed envelopes.
+    checked = responses.parse_envelopes(inputs.position_responses(spark, root)).drop("body").checkpoint(eager=True)
     _written(spark, responses.rejections(checked), root, "response_rejections")
     return _written(spark, responses.land_records(checked), root, "landed_position_records")
 
