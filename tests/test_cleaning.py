@@ -147,3 +147,20 @@ def test_require_width(spark):
 
     with pytest.raises(ValueError, match="2 columns"):
         cleaning.clean_positions(spark.createDataFrame([("a", "b")], "c1 string, c2 string"))
+
+
+def test_trip_headers_blank_dropped_unknown_kept(spark):
+    df = spark.createDataFrame([("01/02/2024", "x", "y", "z")], "a string, b string, c string, d string")
+    # A blank header is dropped; an empty header read as _c3 and an unknown name stay as text.
+    raw = df.toDF(" VIAGEM", " ", "EXTRA COL", "_c3")
+    clean = cleaning.clean_trips(raw)
+    assert clean.columns == ["viagem", "EXTRA COL", "_c3"]
+    assert [tuple(r) for r in clean.collect()] == [(T(2024, 2, 1), "y", "z")]
+
+
+def test_loose_times_are_null(spark):
+    from transitlake.functions import departure_hour
+
+    df = spark.createDataFrame([("1/2/2024", "5:07"), ("01/02/2024", "05:07:00"), ("01/02/2024", "23:59")], "d string, s string")
+    got = [tuple(r) for r in df.select(parse_dmy("d"), departure_hour(parse_dmy("d"), F.col("s"))).collect()]
+    assert got == [(None, None), (T(2024, 2, 1), None), (T(2024, 2, 1), 23)]

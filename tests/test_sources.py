@@ -84,3 +84,13 @@ def test_period_landing_fails_without_files(spark, scratch_dir):
     _write(os.path.join(empty, "other.txt"), "x\n")
     with pytest.raises(FileNotFoundError):
         trip_files.read_period_files(spark, empty, manifest)
+
+
+def test_envelope_files_fail_without_success(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "answers")
+    _write(os.path.join(folder, "a.json"), _answer([{"_id": 1, "c1": "a", "c2": "b", "c3": "c"}]))
+    _write(os.path.join(folder, "b.json"), _answer([]))
+    assert [tuple(r) for r in responses.read_envelopes(spark, folder).collect()] == [(1, "a", "b", "c")]
+    _write(os.path.join(folder, "c.json"), _answer([{"_id": 2}], success=False))
+    with pytest.raises(Exception, match="without success"):
+        responses.read_envelopes(spark, folder).collect()

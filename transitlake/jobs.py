@@ -8,11 +8,13 @@ returns the result as a DataFrame.  Nothing is collected to the Spark driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from transitlake.operators import approx, cleaning, combined, positions, quality, tracks, trips
+from transitlake.operators import approx, cleaning, combined, models, positions, quality, tracks, trips
 from transitlake.plans import refresh as refresh_plan
+from transitlake.plans import regrid
 from transitlake.sources import inputs, responses
-from transitlake.storage import read_table, workspace, write_table
+from transitlake.storage import ensure_checkpoint_dir, read_table, workspace, write_table
 
 # Hour shown by the single-hour map view.
 MAP_HOUR = "2024-12-10 08:00:00"
@@ -126,8 +128,6 @@ def late_report_profile(spark: SparkSession, root: str) -> DataFrame:
 def position_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Tag every clean report, store usable and quarantined reports apart, count per day and reason."""
     tagged = positions.tag_quarantine(clean_position_frame(spark, root, keep=("snapshot_id", "record_id")))
-    from pyspark.sql import functions as F
-
     staged = tagged.withColumn("status", F.when(F.col("reason") == "usable", "usable").otherwise("quarantine"))
     stored = _written(spark, staged, root, "position_reports_checked", partition_by=["status"])
     return positions.quarantine_counts(stored)
@@ -254,8 +254,6 @@ def trip_period_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Store quarantined raw rows with their reason and loadable rows as clean trips; count per period and reason."""
-    from pyspark.sql import functions as F
-
     tagged = quality.quarantine_trips(raw_trips(spark, root))
     stored = _written(spark, tagged.where(F.col("reason").isNotNull()), root, "trip_quarantine")
     loadable = cleaning.clean_trips(tagged.where(F.col("reason").isNull()).drop("reason"))
@@ -342,8 +340,6 @@ def sampled_density_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 def land_position_responses(spark: SparkSession, root: str) -> DataFrame:
     """Validate feed answers, store rejections with reasons and the landed raw position records."""
-    from transitlake.storage import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     # Bodies are parsed once; both outputs read the checkpointed envelopes.
     checked = responses.parse_envelopes(inputs.position_responses(spark, root)).drop("body").checkpoint(eager=True)
@@ -379,16 +375,10 @@ REGRID_CUTOFF_UTC = "2024-12-20 00:00:00"
 
 def regrid_changed_days(spark: SparkSession, root: str) -> DataFrame:
     """Build the day-partitioned grid from rows landed before the cutoff, then rebuild only touched days."""
-    import uuid
-
-    from pyspark.sql import functions as F
-
-    from transitlake.plans import regrid
-
     # The cutoff is a UTC instant: its wall clock read as UTC gives the epoch seconds.
     cutoff = F.timestamp_seconds(F.unix_timestamp(F.lit(REGRID_CUTOFF_UTC).cast("timestamp_ntz")))
     clean = clean_position_frame(spark, root, keep=("fetched_at",))
-    path = f"{workspace(spark, root)}/grid_by_day/run-{uuid.uuid4().hex[:8]}"
+    path = f"{workspace(spark, root)}/grid_by_day"
     first = clean.where(F.col("fetched_at") < cutoff).drop("fetched_at")
     regrid.write_grid_days(regrid.grid_by_day(first), path, replace_all=True)
     changed = clean.where(F.col("fetched_at") >= cutoff).drop("fetched_at")
@@ -399,42 +389,28 @@ def regrid_changed_days(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- models --
 
 def hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
-    from transitlake.operators import models
-
     return models.hotspot_clusters(clean_position_frame(spark, root), k=20)
 
 
 def stop_detection(spark: SparkSession, root: str) -> DataFrame:
-    from transitlake.operators import models
-
     return models.stop_detection(clean_position_frame(spark, root))
 
 
 def route_shape_inference(spark: SparkSession, root: str) -> DataFrame:
-    from transitlake.operators import models
-
     return models.route_shapes(clean_position_frame(spark, root))
 
 
 def trip_track_matching(spark: SparkSession, root: str) -> DataFrame:
-    from transitlake.operators import models
-
     return models.trip_track_matching(clean_position_frame(spark, root), deduped_trip_frame(spark, root))
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    from transitlake.operators import models
-
     return models.demand_forecast(deduped_trip_frame(spark, root))
 
 
 def travel_time_model(spark: SparkSession, root: str) -> DataFrame:
-    from transitlake.operators import models
-
     return models.fit_travel_time(models.trip_durations(deduped_trip_frame(spark, root)))
 
 
 def speed_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
-    from transitlake.operators import models
-
     return models.speed_anomalies(clean_position_frame(spark, root))
