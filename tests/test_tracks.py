@@ -25,13 +25,13 @@ def _rows(seed: int, n: int = 400):
 def test_previous_report_and_running_count_match_plain_windows(spark):
     for seed in (1, 2, 3):
         df = spark.createDataFrame(_rows(seed), "veiculo string, timestamp timestamp_ntz, flag boolean").distinct()
-        got = tracks.previous_report(df, "veiculo", ["timestamp", "flag"], ["timestamp", "flag"]).drop(tracks.DAY)
+        got = tracks.previous_report(df, "veiculo", ["timestamp", "flag"], ["timestamp", "flag"]).drop(tracks.BUCKET)
         w = Window.partitionBy("veiculo").orderBy("timestamp", "flag")
         want = df.withColumns({"prev_timestamp": F.lag("timestamp").over(w), "prev_flag": F.lag("flag").over(w)})
         assert sorted(map(tuple, got.select(*want.columns).collect()), key=str) == sorted(
             map(tuple, want.collect()), key=str)
 
-        counted = tracks.running_count(df, "veiculo", ["timestamp", "flag"], "flag", "k").drop(tracks.DAY)
+        counted = tracks.running_count(df, "veiculo", ["timestamp", "flag"], "flag", "k").drop(tracks.BUCKET)
         running = F.sum(F.col("flag").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0))
         want = df.withColumn("k", running)
         assert sorted(map(tuple, counted.select(*want.columns).collect()), key=str) == sorted(

@@ -1,16 +1,16 @@
 """Per-vehicle track analyses: hops, gaps, sessions, stationary runs, line switches, bunching.
 
-A vehicle can hold a large share of all reports, so no window here is
-partitioned by vehicle alone.  Ordered work is done per (vehicle, day), a
-group bounded by one day of reports, and the links between days go through a
-day-level table of one row per vehicle-day:
-
-* ``previous_report`` finds each row's predecessor in the vehicle's whole
-  sequence: inside the day by ``lag``, and for the first row of a day from the
-  last row of the vehicle's previous active day.
-* ``running_count`` numbers events (session or run starts) over the vehicle's
-  whole sequence: a running count inside the day plus the total of the earlier
-  days.
+A vehicle (or a line) can hold a large share of all rows, so no window here
+is partitioned by the key alone.  Ordered work is done per (key, clock hour),
+a group bounded by one hour of reports, and the links between hours go
+through a table of one row per active key-hour:
+
+* ``previous_report`` finds each row's predecessor in the key's whole
+  sequence: inside the hour by ``lag``, and for the first row of an hour from
+  the last row of the key's previous active hour.
+* ``running_count`` numbers events (session or run starts) over the key's
+  whole sequence: a running count inside the hour plus the total of the
+  earlier hours.
 
 Pairs of vehicles (bunching) are found with an equi-join on line, minute and
 latitude band, so only reports that are close in time and space meet.
@@ -26,28 +26,35 @@ from pyspark.sql import functions as F
 from transitlake.functions import EARTH_RADIUS_M, haversine_m, wall_seconds
 from transitlake.operators.positions import has_vehicle
 
-DAY = "_day"
+BUCKET = "_bucket"
+# Width of the time buckets that split a key's sequence into bounded groups.
+BUCKET_SECONDS = 3600
 
 
-def with_day_key(df: DataFrame, ts: str = "timestamp") -> DataFrame:
-    """Add the (vehicle, day) partition column used by the ordered windows, once."""
-    return df if DAY in df.columns else df.withColumn(DAY, F.to_date(F.col(ts)))
+def bucket_of(ts: str = "timestamp", seconds: int = BUCKET_SECONDS):
+    """Time bucket number of a TIMESTAMP_NTZ (wall clock read as UTC)."""
+    return F.floor(wall_seconds(ts) / seconds)
+
+
+def with_bucket_key(df: DataFrame, ts: str = "timestamp") -> DataFrame:
+    """Add the time-bucket column used by the ordered windows, once."""
+    return df if BUCKET in df.columns else df.withColumn(BUCKET, bucket_of(ts))
 
 
 def previous_report(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Add ``prev_<c>`` for each column in ``carry``: the values of the previous row of the same key.
 
     Rows are ordered by ``order`` (its first column must be the timestamp);
-    the first row of a key gets NULLs.  One window per (key, day) gives each
-    row its predecessor inside the day and the day's last row; the first row
-    of every day carries that into a small day table, where a window over the
-    key links each day to the previous active one.  The day table is derived
-    from window outputs, so both branches share one shuffle of the rows.
-    The result keeps the ``_day`` column.
+    the first row of a key gets NULLs.  One window per (key, hour) gives each
+    row its predecessor inside the hour and the hour's last row; the first
+    row of every hour carries that into a small key-hour table, where a
+    window over the key links each hour to the previous active one.  That
+    table is derived from window outputs, so both branches share one shuffle
+    of the rows.  The result keeps the ``_bucket`` column.
     """
-    base = with_day_key(df, order[0])
-    within = Window.partitionBy(key, DAY).orderBy(*order)
-    whole_day = Window.partitionBy(key, DAY)
+    base = with_bucket_key(df, order[0])
+    within = Window.partitionBy(key, BUCKET).orderBy(*order)
+    whole_day = Window.partitionBy(key, BUCKET)
     payload = [*order, *[c for c in carry if c not in order]]
     lagged = base.withColumns(
         {
@@ -57,9 +64,9 @@ def previous_report(df: DataFrame, key: str, order: Sequence[str], carry: Sequen
         }
     )
     day_links = lagged.where(F.col("_first")).select(
-        key, DAY, F.lag("_day_last").over(Window.partitionBy(key).orderBy(DAY)).alias("_prev_last")
+        key, BUCKET, F.lag("_day_last").over(Window.partitionBy(key).orderBy(BUCKET)).alias("_prev_last")
     )
-    joined = lagged.drop("_day_last").join(day_links, on=[key, DAY], how="left")
+    joined = lagged.drop("_day_last").join(day_links, on=[key, BUCKET], how="left")
     prev = {
         f"prev_{c}": F.when(F.col("_first"), F.col(f"_prev_last.{c}")).otherwise(F.col(f"_lag_{c}"))
         for c in carry
@@ -70,27 +77,27 @@ def previous_report(df: DataFrame, key: str, order: Sequence[str], carry: Sequen
 def running_count(df: DataFrame, key: str, order: Sequence[str], flag: str, name: str) -> DataFrame:
     """Add ``name`` = number of rows with ``flag`` true up to and including each row, per key.
 
-    The running count is taken per (key, day) and offset by the flagged rows
-    of the key's earlier days, read from the first row of every day (window
-    outputs, so no second pass over the rows).  The result keeps ``_day``.
+    The running count is taken per (key, hour) and offset by the flagged rows
+    of the key's earlier hours, read from the first row of every hour (window
+    outputs, so no second pass over the rows).  The result keeps ``_bucket``.
     """
-    base = with_day_key(df, order[0])
-    within = Window.partitionBy(key, DAY).orderBy(*order)
+    base = with_bucket_key(df, order[0])
+    within = Window.partitionBy(key, BUCKET).orderBy(*order)
     flagged = F.col(flag).cast("long")
     counted = base.withColumns(
         {
             "_in_day": F.sum(flagged).over(within.rowsBetween(Window.unboundedPreceding, 0)),
-            "_day_total": F.sum(flagged).over(Window.partitionBy(key, DAY)),
+            "_day_total": F.sum(flagged).over(Window.partitionBy(key, BUCKET)),
             "_first": F.row_number().over(within) == 1,
         }
     )
-    earlier = Window.partitionBy(key).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counted.where(F.col("_first")).select(
-        key, DAY, F.coalesce(F.sum("_day_total").over(earlier), F.lit(0)).alias("_offset")
+        key, BUCKET, F.coalesce(F.sum("_day_total").over(earlier), F.lit(0)).alias("_offset")
     )
     return (
         counted.drop("_day_total", "_first")
-        .join(offsets, on=[key, DAY], how="left")
+        .join(offsets, on=[key, BUCKET], how="left")
         .withColumn(name, F.col("_in_day") + F.col("_offset"))
         .drop("_in_day", "_offset")
     )
@@ -115,7 +122,7 @@ def vehicle_hops(clean: DataFrame, jump_kmh: float = 150.0, radius: float = EART
     """
     fixes = usable_fixes(clean)
     linked = previous_report(fixes, "veiculo", ["timestamp", "lat", "lon"], ["timestamp", "lat", "lon"])
-    linked = linked.where(F.col("prev_timestamp").isNotNull()).drop(DAY)
+    linked = linked.where(F.col("prev_timestamp").isNotNull()).drop(BUCKET)
     dist = haversine_m("prev_lat", "prev_lon", "lat", "lon", radius)
     secs = wall_seconds("timestamp") - wall_seconds("prev_timestamp")
     speed = F.when(secs != 0, dist / secs * F.lit(3.6))
@@ -143,27 +150,28 @@ def report_gaps(clean: DataFrame, min_gap_s: int = 600) -> DataFrame:
     """Silences longer than ``min_gap_s`` between consecutive distinct report times of a vehicle-day."""
     times = (
         clean.where(F.col("timestamp").isNotNull() & has_vehicle())
-        .select("veiculo", F.to_date("timestamp").alias("dia"), "timestamp")
+        .select("veiculo", bucket_of("timestamp").alias(BUCKET), "timestamp")
         .distinct()
     )
-    order = Window.partitionBy("veiculo", "dia").orderBy("timestamp")
-    linked = times.withColumn("inicio", F.lag("timestamp").over(order))
-    gap = wall_seconds("timestamp") - wall_seconds("inicio")
-    return linked.where(gap > min_gap_s).select(
-        "veiculo", "dia", "inicio", F.col("timestamp").alias("fim"), (gap / 60.0).alias("minutos")
+    linked = previous_report(times, "veiculo", ["timestamp"], ["timestamp"]).drop(BUCKET)
+    gap = wall_seconds("timestamp") - wall_seconds("prev_timestamp")
+    same_day = F.to_date("prev_timestamp") == F.to_date("timestamp")
+    return linked.where(same_day & (gap > min_gap_s)).select(
+        "veiculo", F.to_date("timestamp").alias("dia"), F.col("prev_timestamp").alias("inicio"),
+        F.col("timestamp").alias("fim"), (gap / 60.0).alias("minutos"),
     )
 
 
 def vehicle_sessions(clean: DataFrame, max_silence_s: int = 1800) -> DataFrame:
     """Service sessions per vehicle, split by silences longer than ``max_silence_s``."""
     rows = clean.where(F.col("timestamp").isNotNull() & has_vehicle())
-    times = rows.groupBy("veiculo", F.to_date("timestamp").alias(DAY), "timestamp").agg(
+    times = rows.groupBy("veiculo", bucket_of("timestamp").alias(BUCKET), "timestamp").agg(
         F.count(F.lit(1)).alias("n"), F.collect_set("linha").alias("ls")
     )
     linked = previous_report(times, "veiculo", ["timestamp"], ["timestamp"])
     gap = wall_seconds("timestamp") - wall_seconds("prev_timestamp")
     starts = linked.withColumn("_start", F.col("prev_timestamp").isNull() | (gap > max_silence_s))
-    numbered = running_count(starts, "veiculo", ["timestamp"], "_start", "sessao").drop(DAY)
+    numbered = running_count(starts, "veiculo", ["timestamp"], "_start", "sessao").drop(BUCKET)
     sessions = numbered.groupBy("veiculo", "sessao").agg(
         F.min("timestamp").alias("inicio"), F.max("timestamp").alias("fim"), F.sum("n").alias("relatos")
     )
@@ -183,7 +191,7 @@ def stationary_periods(clean: DataFrame, min_duration_s: int = 600) -> DataFrame
     rows = clean.where(
         F.col("timestamp").isNotNull() & F.col("velocidade_kmh").isNotNull() & has_vehicle()
     )
-    times = rows.groupBy("veiculo", F.to_date("timestamp").alias(DAY), "timestamp").agg(
+    times = rows.groupBy("veiculo", bucket_of("timestamp").alias(BUCKET), "timestamp").agg(
         F.min("velocidade_kmh").alias("v")
     )
     linked = previous_report(times, "veiculo", ["timestamp"], ["v"])
@@ -191,7 +199,7 @@ def stationary_periods(clean: DataFrame, min_duration_s: int = 600) -> DataFrame
     flagged = linked.withColumn(
         "_start", stopped & (F.col("prev_v").isNull() | (F.col("prev_v") != 0))
     )
-    numbered = running_count(flagged, "veiculo", ["timestamp"], "_start", "_run").drop(DAY)
+    numbered = running_count(flagged, "veiculo", ["timestamp"], "_start", "_run").drop(BUCKET)
     runs = numbered.where(stopped).groupBy("veiculo", "_run").agg(
         F.min("timestamp").alias("inicio"), F.max("timestamp").alias("fim"), F.count(F.lit(1)).alias("relatos")
     )
@@ -201,15 +209,21 @@ def stationary_periods(clean: DataFrame, min_duration_s: int = 600) -> DataFrame
 
 
 def line_switches(clean: DataFrame) -> DataFrame:
-    """Vehicles reporting more than one line in a day, with the number of line changes."""
+    """Vehicles reporting more than one line in a day, with the number of line changes.
+
+    Changes are counted between consecutive reports of the same day, ordered
+    by time and then line.
+    """
     rows = clean.where(F.col("timestamp").isNotNull() & F.col("linha").isNotNull() & has_vehicle()).select(
-        "veiculo", F.to_date("timestamp").alias("dia"), "timestamp", "linha"
+        "veiculo", "timestamp", "linha"
+    )
+    linked = previous_report(rows, "veiculo", ["timestamp", "linha"], ["timestamp", "linha"]).drop(BUCKET)
+    changed = (
+        (F.to_date("prev_timestamp") == F.to_date("timestamp")) & (F.col("prev_linha") != F.col("linha"))
     )
-    order = Window.partitionBy("veiculo", "dia").orderBy("timestamp", "linha")
-    changed = (F.lag("linha").over(order).isNotNull() & (F.lag("linha").over(order) != F.col("linha")))
     return (
-        rows.withColumn("_chg", changed.cast("long"))
-        .groupBy("veiculo", "dia")
+        linked.withColumn("_chg", F.coalesce(changed, F.lit(False)).cast("long"))
+        .groupBy("veiculo", F.to_date("timestamp").alias("dia"))
         .agg(F.count_distinct("linha").alias("linhas"), F.sum("_chg").alias("trocas"))
         .where(F.col("linhas") >= 2)
     )

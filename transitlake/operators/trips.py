@@ -240,14 +240,21 @@ def vehicle_day_utilisation(trips: DataFrame) -> DataFrame:
 def departure_headways(trips: DataFrame) -> DataFrame:
     """Average and longest gap between consecutive departures per line, day and hour.
 
-    The window is partitioned by (line, day): a group holds one day of one
-    line's departures, however large the line is overall.
+    Departures are ordered per line with the (line, hour) sequence helper, so
+    a line holding a large share of all trips is still split into bounded
+    groups; gaps are kept only between departures of the same day.
     """
+    from transitlake.operators.tracks import BUCKET, previous_report
+
     deps = trips.where(
         F.col("linha").isNotNull() & F.col("viagem").isNotNull() & strict_clock("saida")
-    ).select("linha", F.to_date("viagem").alias("dia"), clock_minutes("saida").alias("m"))
-    order = Window.partitionBy("linha", "dia").orderBy("m")
-    gaps = deps.withColumn("gap", F.col("m") - F.lag("m").over(order)).where(F.col("gap").isNotNull())
+    ).select(
+        "linha",
+        F.to_date("viagem").alias("dia"),
+        clock_minutes("saida").alias("m"),
+    ).withColumn("dep", F.col("dia").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("m")))
+    linked = previous_report(deps, "linha", ["dep"], ["dep", "m"]).drop(BUCKET)
+    gaps = linked.where(F.to_date("prev_dep") == F.col("dia")).withColumn("gap", F.col("m") - F.col("prev_m"))
     return gaps.groupBy("linha", "dia", (F.col("m") / 60).cast("int").alias("hora_saida")).agg(
         F.count(F.lit(1)).alias("partidas"),
         F.avg("gap").alias("media_gap_min"),
