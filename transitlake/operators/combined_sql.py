@@ -73,3 +73,48 @@ SELECT flow, CAST(step AS INTEGER) AS step, table_name, CAST(row_count AS BIGINT
        CAST(row_count - lag(row_count) OVER (PARTITION BY flow ORDER BY step) AS BIGINT) AS change
 FROM counts
 """
+
+
+_POSITION_COLUMNS = ("linha", "timestamp", "lat", "lon", "veiculo", "velocidade_kmh")
+_TRIP_COLUMNS = (
+    "viagem", "linha", "sublinha", "pc", "concessionaria", "saida", "veiculo", "chegada", "catraca_saida",
+    "catraca_chegada", "ocorrencia", "justificativa", "tipo_dia", "extensao", "falha_mecanica",
+    "evento_inseguro", "indicador_fechamento", "data_fechamento", "total_usuarios", "empresa_operadora", "period",
+)
+
+
+def _null_rows(table: str, columns) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
+        f"CAST(count(*) - count(\"{c}\") AS BIGINT) AS null_count, "
+        f"CASE WHEN count(*) > 0 THEN (count(*) - count(\"{c}\")) / count(*) END AS null_share FROM {table}"
+        for c in columns
+    )
+
+
+NULL_PROFILE_SQL = (
+    f"WITH clean_positions AS ({CLEAN_POSITIONS_SQL}),\nclean_trips AS ({CLEAN_TRIPS_SQL})\n"
+    + _null_rows("clean_positions", _POSITION_COLUMNS) + "\nUNION ALL " + _null_rows("clean_trips", _TRIP_COLUMNS)
+)
+
+# Every expected column is a column of the raw table, so a column is 'ok'
+# where it holds a value in the period and 'missing' where it never does.
+SCHEMA_REPORT_SQL = "\nUNION ALL ".join(
+    f"SELECT period, '{c}' AS column_name, CASE WHEN count({c}) > 0 THEN 'ok' ELSE 'missing' END AS status, "
+    f"CAST(count(*) AS BIGINT) AS rows FROM trip_log_raw GROUP BY period"
+    for c in _TRIP_COLUMNS[:-1]
+)
+
+FULL_REFRESH_SQL = f"""WITH clean_positions AS ({CLEAN_POSITIONS_SQL}),
+clean_trips AS ({CLEAN_TRIPS_SQL})
+SELECT 'clean_positions' AS table_name, (SELECT count(*) FROM position_records) AS row_count
+UNION ALL SELECT 'clean_trips', (SELECT count(*) FROM trip_log_raw)
+UNION ALL SELECT 'active_vehicles_daily', (SELECT count(*) FROM (SELECT DISTINCT CAST("timestamp" AS DATE), linha FROM clean_positions))
+UNION ALL SELECT 'density_grid_hourly', (SELECT count(*) FROM ({DENSITY_GRID_HOURLY_SQL}))
+UNION ALL SELECT 'hourly_line_demand', (SELECT count(*) FROM (
+    SELECT DISTINCT CAST(viagem AS DATE),
+      CASE WHEN viagem IS NOT NULL AND regexp_full_match(saida, '([01][0-9]|2[0-3]):[0-5][0-9]') THEN substr(saida, 1, 2) END,
+      linha FROM clean_trips))
+UNION ALL SELECT 'line_totals', (SELECT count(*) FROM (SELECT DISTINCT linha FROM trip_log_raw))
+UNION ALL SELECT 'heat_points', (SELECT count(*) FROM ({DENSITY_GRID_HOURLY_SQL}))
+"""

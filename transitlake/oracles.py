@@ -65,6 +65,10 @@ def oracle_queries() -> dict[str, str]:
         "passengers_per_vehicle_day": c.PASSENGERS_PER_VEHICLE_DAY_SQL,
         "line_code_conflicts": c.LINE_CODE_CONFLICTS_SQL,
         "layer_reconcile": c.LAYER_RECONCILE_SQL,
+        "null_profile": c.NULL_PROFILE_SQL,
+        "schema_report": c.SCHEMA_REPORT_SQL,
+        "full_refresh": c.FULL_REFRESH_SQL,
+        "resume_refresh": c.FULL_REFRESH_SQL,
         "land_position_responses": r.LAND_POSITION_RESPONSES_SQL,
         "response_rejections": r.RESPONSE_REJECTIONS_SQL,
     }
