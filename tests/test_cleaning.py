@@ -164,3 +164,9 @@ def test_loose_times_are_null(spark):
     df = spark.createDataFrame([("1/2/2024", "5:07"), ("01/02/2024", "05:07:00"), ("01/02/2024", "23:59")], "d string, s string")
     got = [tuple(r) for r in df.select(parse_dmy("d"), departure_hour(parse_dmy("d"), F.col("s"))).collect()]
     assert got == [(None, None), (T(2024, 2, 1), None), (T(2024, 2, 1), 23)]
+
+
+def test_packed_columns_bound_by_position(spark):
+    raw = _raw_positions(spark).toDF("a", "b", "c")
+    got = cleaning.clean_positions(raw, packed=None).first()
+    assert (got.linha, got.veiculo, got.velocidade_kmh) == ("105", "30193", 63.6)

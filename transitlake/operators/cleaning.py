@@ -75,13 +75,21 @@ def position_expressions(df: DataFrame, packed: Sequence[str] = PACKED_COLUMNS)
     }
 
 
-def clean_positions(raw: DataFrame, packed: Sequence[str] = PACKED_COLUMNS, keep: Iterable[str] = ()) -> DataFrame:
+def bind_packed(raw: DataFrame, packed: Sequence[str] | None) -> tuple[str, ...]:
+    """Names of the three packed columns: those given, or the first three columns of the table."""
+    require_width(raw, 3 if packed is None else len(packed))
+    return tuple(raw.columns[:3]) if packed is None else tuple(packed)
+
+
+def clean_positions(raw: DataFrame, packed: Sequence[str] | None = PACKED_COLUMNS, keep: Iterable[str] = ()) -> DataFrame:
     """Decode packed raw position records into typed reports, one row out per row in.
 
-    ``keep`` names raw columns (such as ``snapshot_id``) carried in front of
-    the six clean columns.  Repeated rows stay repeated.
+    ``packed`` names the three packed columns; ``None`` binds the first three
+    columns of the table, whatever their names.  ``keep`` names raw columns
+    (such as ``snapshot_id``) carried in front of the six clean columns.
+    Repeated rows stay repeated.
     """
-    require_width(raw, len(packed))
+    packed = bind_packed(raw, packed)
     exprs = position_expressions(raw, packed)
     return raw.select(*[F.col(k) for k in keep], *[exprs[n].alias(n) for n in POSITION_COLUMNS])
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions import hour_start
 from transitlake.operators.positions import density_grid
+from transitlake.storage import write_by_date
 
 DAY = "dia"
 
@@ -17,14 +18,8 @@ def grid_by_day(clean: DataFrame) -> DataFrame:
 
 
 def write_grid_days(grid: DataFrame, path: str, replace_all: bool = False) -> None:
-    """Write grid rows partitioned by day (one task per day: a day of cells is bounded by geography).
-
-    Only the days present in ``grid`` are replaced unless ``replace_all``.
-    """
-    writer = grid.repartition(DAY).write.mode("overwrite").partitionBy(DAY)
-    if not replace_all:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    """Write grid rows partitioned by day (a day of cells is bounded by geography); see ``write_by_date``."""
+    write_by_date(grid, path, DAY, replace_all=replace_all)
 
 
 def touched_days(changed: DataFrame) -> DataFrame:
