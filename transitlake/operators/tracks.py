@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions import EARTH_RADIUS_M, haversine_m, wall_seconds
 from transitlake.operators.positions import has_vehicle
+from transitlake.storage import ensure_checkpoint_dir
 
 BUCKET = "_bucket"
 # Width of the time buckets that split a key's sequence into bounded groups.
@@ -41,6 +42,17 @@ def with_bucket_key(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     return df if BUCKET in df.columns else df.withColumn(BUCKET, bucket_of(ts))
 
 
+def stored_sequences(df: DataFrame, key: str) -> DataFrame:
+    """Cut lineage of a per-key sequence table with ``checkpoint()`` (partitioning by key and hour kept).
+
+    The ordered helpers read their input in two branches (rows and the
+    key-hour link table); the optimizer prunes the branches differently, so
+    without a stored copy the raw input would be scanned and decoded twice.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def previous_report(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Add ``prev_<c>`` for each column in ``carry``: the values of the previous row of the same key.
 
@@ -110,7 +122,7 @@ def usable_fixes(clean: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
             F.col("timestamp").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
             & has_vehicle() & ~((F.col("lat") == 0) & (F.col("lon") == 0))
         )
-        .select("veiculo", "timestamp", "lat", "lon", *extra)
+        .select("veiculo", "timestamp", "lat", "lon", *extra, *([BUCKET] if BUCKET in clean.columns else []))
         .distinct()
     )
 
@@ -120,7 +132,7 @@ def vehicle_hops(clean: DataFrame, jump_kmh: float = 150.0, radius: float = EART
 
     ``salto`` flags an implied speed above ``jump_kmh``.
     """
-    fixes = usable_fixes(clean)
+    fixes = stored_sequences(usable_fixes(with_bucket_key(clean)), "veiculo")
     linked = previous_report(fixes, "veiculo", ["timestamp", "lat", "lon"], ["timestamp", "lat", "lon"])
     linked = linked.where(F.col("prev_timestamp").isNotNull()).drop(BUCKET)
     dist = haversine_m("prev_lat", "prev_lon", "lat", "lon", radius)
@@ -164,37 +176,35 @@ def report_gaps(clean: DataFrame, min_gap_s: int = 600) -> DataFrame:
 
 def vehicle_sessions(clean: DataFrame, max_silence_s: int = 1800) -> DataFrame:
     """Service sessions per vehicle, split by silences longer than ``max_silence_s``."""
-    rows = clean.where(F.col("timestamp").isNotNull() & has_vehicle())
-    times = rows.groupBy("veiculo", bucket_of("timestamp").alias(BUCKET), "timestamp").agg(
+    rows = with_bucket_key(clean.where(F.col("timestamp").isNotNull() & has_vehicle()))
+    times = rows.groupBy("veiculo", BUCKET, "timestamp").agg(
         F.count(F.lit(1)).alias("n"), F.collect_set("linha").alias("ls")
     )
-    linked = previous_report(times, "veiculo", ["timestamp"], ["timestamp"])
+    linked = previous_report(stored_sequences(times, "veiculo"), "veiculo", ["timestamp"], ["timestamp"])
     gap = wall_seconds("timestamp") - wall_seconds("prev_timestamp")
     starts = linked.withColumn("_start", F.col("prev_timestamp").isNull() | (gap > max_silence_s))
     numbered = running_count(starts, "veiculo", ["timestamp"], "_start", "sessao").drop(BUCKET)
-    sessions = numbered.groupBy("veiculo", "sessao").agg(
-        F.min("timestamp").alias("inicio"), F.max("timestamp").alias("fim"), F.sum("n").alias("relatos")
-    )
-    lines = (
-        numbered.select("veiculo", "sessao", F.explode("ls").alias("linha"))
-        .groupBy("veiculo", "sessao")
-        .agg(F.count_distinct("linha").alias("linhas"))
-    )
-    return sessions.join(lines, on=["veiculo", "sessao"], how="left").select(
-        "veiculo", F.col("sessao").cast("int").alias("sessao"), "inicio", "fim", "relatos",
-        F.coalesce(F.col("linhas"), F.lit(0)).alias("linhas"),
+    # One aggregate: each report time is exploded into its lines; its row
+    # count is taken from the first element only.
+    exploded = numbered.select(
+        "veiculo", "sessao", "timestamp", "n", F.posexplode_outer("ls").alias("pos", "linha")
     )
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    return exploded.groupBy("veiculo", "sessao").agg(
+        F.min("timestamp").alias("inicio"),
+        F.max("timestamp").alias("fim"),
+        F.sum(F.when(first, F.col("n"))).alias("relatos"),
+        F.count_distinct("linha").alias("linhas"),
+    ).select("veiculo", F.col("sessao").cast("int").alias("sessao"), "inicio", "fim", "relatos", "linhas")
 
 
 def stationary_periods(clean: DataFrame, min_duration_s: int = 600) -> DataFrame:
     """Runs of consecutive zero-speed reports of a vehicle lasting at least ``min_duration_s``."""
-    rows = clean.where(
-        F.col("timestamp").isNotNull() & F.col("velocidade_kmh").isNotNull() & has_vehicle()
-    )
-    times = rows.groupBy("veiculo", bucket_of("timestamp").alias(BUCKET), "timestamp").agg(
-        F.min("velocidade_kmh").alias("v")
+    rows = with_bucket_key(
+        clean.where(F.col("timestamp").isNotNull() & F.col("velocidade_kmh").isNotNull() & has_vehicle())
     )
-    linked = previous_report(times, "veiculo", ["timestamp"], ["v"])
+    times = rows.groupBy("veiculo", BUCKET, "timestamp").agg(F.min("velocidade_kmh").alias("v"))
+    linked = previous_report(stored_sequences(times, "veiculo"), "veiculo", ["timestamp"], ["v"])
     stopped = F.col("v") == 0
     flagged = linked.withColumn(
         "_start", stopped & (F.col("prev_v").isNull() | (F.col("prev_v") != 0))
