@@ -43,11 +43,12 @@ def lenient_int(c: Column | str) -> Column:
 
     Anything that is not an optional sign, digits and an optional fraction
     (``'abc'``, ``'1e2'``, ``''``), and any value outside the 32-bit range,
-    is NULL.  Text that does not match the pattern is left unchanged by the
-    replacement and then rejected by ``try_cast``.
+    is NULL.  Plain integer text (the common case) is taken by ``try_cast``
+    directly; only the rest goes through the pattern, where text that does not
+    match is left unchanged by the replacement and then rejected by ``try_cast``.
     """
     c = _col(c)
-    return F.regexp_replace(c, _LENIENT_INT, "$10$2").try_cast("int")
+    return F.coalesce(c.try_cast("int"), F.regexp_replace(c, _LENIENT_INT, "$10$2").try_cast("int"))
 
 
 def parse_compact_timestamp(c: Column | str) -> Column:
