@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions import normal_line_code
@@ -36,16 +36,27 @@ def trip_fleet(trips: DataFrame) -> DataFrame:
 
 
 def gps_trip_fleet_match(clean_pos: DataFrame, clean_trips: DataFrame) -> DataFrame:
-    """Per shared day and line: vehicles only on positions, only in trips, and in both."""
+    """Per shared day and line: vehicles only on positions, only in trips, and in both.
+
+    The two distinct vehicle sets meet in one full outer join; a day is
+    shared when both flags occur on it, found by a window over the day's
+    (line, vehicle) rows, so each input is read once.
+    """
     gps = gps_fleet(clean_pos).withColumn("g", F.lit(True))
     trip = trip_fleet(clean_trips).withColumn("t", F.lit(True))
-    shared_days = gps.select("dia").distinct().join(trip.select("dia").distinct(), "dia", "inner")
-    both = gps.join(trip, on=["dia", "linha", "v"], how="full_outer").join(shared_days, "dia", "left_semi")
     g, t = F.coalesce(F.col("g"), F.lit(False)), F.coalesce(F.col("t"), F.lit(False))
+    day = Window.partitionBy("dia")
+    both = (
+        gps.join(trip, on=["dia", "linha", "v"], how="full_outer")
+        .withColumns({"g": g, "t": t})
+        .withColumn("shared", F.max(F.col("g").cast("int")).over(day) + F.max(F.col("t").cast("int")).over(day))
+        .where(F.col("shared") == 2)
+    )
+    gc, tc = F.col("g"), F.col("t")
     return both.groupBy("dia", "linha").agg(
-        F.count_if(g & ~t).alias("so_gps"),
-        F.count_if(t & ~g).alias("so_viagens"),
-        F.count_if(g & t).alias("ambos"),
+        F.count_if(gc & ~tc).alias("so_gps"),
+        F.count_if(tc & ~gc).alias("so_viagens"),
+        F.count_if(gc & tc).alias("ambos"),
     )
 
 
@@ -90,8 +101,8 @@ def line_code_conflicts(clean_pos: DataFrame, clean_trips: DataFrame) -> DataFra
         F.coalesce("p", F.lit(0)).alias("linhas_posicoes"),
         F.coalesce("t", F.lit(0)).alias("linhas_viagens"),
     )
-    multi = spellings.groupBy("forma_normal").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    return spellings.join(multi.select("forma_normal"), on="forma_normal", how="left_semi")
+    spellings_per_form = F.count(F.lit(1)).over(Window.partitionBy("forma_normal"))
+    return spellings.withColumn("_n", spellings_per_form).where(F.col("_n") >= 2).drop("_n")
 
 
 def line_vehicle_links(clean_pos: DataFrame, trips: DataFrame) -> DataFrame:

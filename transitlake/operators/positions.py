@@ -127,9 +127,10 @@ def grid_hotspots_topk(grid: DataFrame, k: int = 5) -> DataFrame:
 def grid_neighbourhood_density(grid: DataFrame, cell: float = GRID_CELL_DEG) -> DataFrame:
     """Reports in each occupied cell plus its eight neighbours, per hour.
 
-    Each cell sends its count to the nine cells around it (an equi-join key),
-    the contributions are summed per target, and only occupied targets are
-    kept: no pairwise comparison of cells.
+    Each cell sends its count to the nine cells around it (itself flagged),
+    and one aggregate per target cell sums the contributions; targets that
+    received their own flagged row are the occupied cells.  No join and no
+    pairwise comparison of cells, and the grid is computed once.
     """
     scale = round(1.0 / cell)
     cells = grid.where(
@@ -141,18 +142,29 @@ def grid_neighbourhood_density(grid: DataFrame, cell: float = GRID_CELL_DEG) ->
     )
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     spread = (
-        cells.select(F.col("hora").alias("th"), "ci", "cj", "pontos", F.explode(offsets).alias("di"))
-        .select("th", "cj", "pontos", (F.col("ci") + F.col("di")).alias("ti"), F.explode(offsets).alias("dj"))
-        .select("th", "ti", (F.col("cj") + F.col("dj")).alias("tj"), "pontos")
-        .groupBy("th", "ti", "tj")
-        .agg(F.sum("pontos").alias("vizinhanca"))
+        cells.select("*", F.explode(offsets).alias("di"))
+        .select("*", F.explode(offsets).alias("dj"))
+        .select(
+            "hora", "pontos",
+            (F.col("ci") + F.col("di")).alias("ti"),
+            (F.col("cj") + F.col("dj")).alias("tj"),
+            ((F.col("di") == 0) & (F.col("dj") == 0)).alias("own"),
+            "grid_lat", "grid_lon",
+        )
     )
-    joined = cells.join(
-        spread,
-        (F.col("hora") == F.col("th")) & (F.col("ci") == F.col("ti")) & (F.col("cj") == F.col("tj")),
-        "inner",
+    own = F.col("own")
+    return (
+        spread.groupBy("hora", "ti", "tj")
+        .agg(
+            F.max(F.when(own, F.col("grid_lat"))).alias("grid_lat"),
+            F.max(F.when(own, F.col("grid_lon"))).alias("grid_lon"),
+            F.max(F.when(own, F.col("pontos"))).alias("pontos"),
+            F.sum("pontos").alias("vizinhanca"),
+            F.max(own.cast("int")).alias("_occupied"),
+        )
+        .where(F.col("_occupied") == 1)
+        .select("hora", "grid_lat", "grid_lon", "pontos", "vizinhanca")
     )
-    return joined.select("hora", "grid_lat", "grid_lon", "pontos", "vizinhanca")
 
 
 def report_lag_seconds(fetched_at: str = "fetched_at", ts: str = "timestamp"):
