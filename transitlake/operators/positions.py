@@ -131,12 +131,16 @@ def grid_neighbourhood_density(grid: DataFrame, cell: float = GRID_CELL_DEG) ->
     and one aggregate per target cell sums the contributions; targets that
     received their own flagged row are the occupied cells.  No join and no
     pairwise comparison of cells, and the grid is computed once.
+
+    Cells with a NULL key are never flagged, so every group they reach is
+    dropped after the aggregate.  Dropping them with a filter up front would
+    be pushed below the grid aggregate into the scan, where it re-evaluates
+    the decoding of time and position for every report.
     """
     scale = round(1.0 / cell)
-    cells = grid.where(
-        F.col("hora").isNotNull() & F.col("grid_lat").isNotNull() & F.col("grid_lon").isNotNull()
-    ).select(
-        "hora", "grid_lat", "grid_lon", "pontos",
+    keyed = F.col("hora").isNotNull() & F.col("grid_lat").isNotNull() & F.col("grid_lon").isNotNull()
+    cells = grid.select(
+        "hora", "grid_lat", "grid_lon", "pontos", keyed.alias("keyed"),
         F.round(F.col("grid_lat") * scale).cast("long").alias("ci"),
         F.round(F.col("grid_lon") * scale).cast("long").alias("cj"),
     )
@@ -148,7 +152,7 @@ def grid_neighbourhood_density(grid: DataFrame, cell: float = GRID_CELL_DEG) ->
             "hora", "pontos",
             (F.col("ci") + F.col("di")).alias("ti"),
             (F.col("cj") + F.col("dj")).alias("tj"),
-            ((F.col("di") == 0) & (F.col("dj") == 0)).alias("own"),
+            ((F.col("di") == 0) & (F.col("dj") == 0) & F.col("keyed")).alias("own"),
             "grid_lat", "grid_lon",
         )
     )
