@@ -165,7 +165,7 @@ def report_gaps(clean: DataFrame, min_gap_s: int = 600) -> DataFrame:
         .select("veiculo", bucket_of("timestamp").alias(BUCKET), "timestamp")
         .distinct()
     )
-    linked = previous_report(times, "veiculo", ["timestamp"], ["timestamp"]).drop(BUCKET)
+    linked = previous_report(stored_sequences(times, "veiculo"), "veiculo", ["timestamp"], ["timestamp"]).drop(BUCKET)
     gap = wall_seconds("timestamp") - wall_seconds("prev_timestamp")
     same_day = F.to_date("prev_timestamp") == F.to_date("timestamp")
     return linked.where(same_day & (gap > min_gap_s)).select(
@@ -227,7 +227,9 @@ def line_switches(clean: DataFrame) -> DataFrame:
     rows = clean.where(F.col("timestamp").isNotNull() & F.col("linha").isNotNull() & has_vehicle()).select(
         "veiculo", "timestamp", "linha"
     )
-    linked = previous_report(rows, "veiculo", ["timestamp", "linha"], ["timestamp", "linha"]).drop(BUCKET)
+    linked = previous_report(
+        stored_sequences(with_bucket_key(rows), "veiculo"), "veiculo", ["timestamp", "linha"], ["timestamp", "linha"]
+    ).drop(BUCKET)
     changed = (
         (F.to_date("prev_timestamp") == F.to_date("timestamp")) & (F.col("prev_linha") != F.col("linha"))
     )
@@ -245,7 +247,11 @@ def bus_bunching(clean: DataFrame, max_m: float = 200.0, max_s: int = 60,
 
     Reports are keyed by (line, time bucket of ``max_s`` seconds, latitude
     band at least ``max_m`` wide); one side is copied to the neighbouring
-    buckets and bands, so any close pair shares a key exactly once.
+    buckets and bands, so any close pair shares a key exactly once.  The
+    keyed reports are stored once with ``checkpoint()``: both sides read them
+    instead of decoding the raw input twice.  Both sides grow with the
+    reports, so the join is pinned to a sort-merge join: a low size estimate
+    of the stored table must not turn it into a broadcast.
     """
     band_deg = max_m / (radius * 3.141592653589793 / 180.0) * 1.001
     fixes = usable_fixes(clean, extra=["linha"]).where(F.col("linha").isNotNull())
@@ -258,6 +264,8 @@ def bus_bunching(clean: DataFrame, max_m: float = 200.0, max_s: int = 60,
             "lb": F.floor(F.col("lat") / band_deg),
         }
     )
+    ensure_checkpoint_dir(keyed.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
     steps = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     right = (
         keyed.select(
@@ -269,6 +277,7 @@ def bus_bunching(clean: DataFrame, max_m: float = 200.0, max_s: int = 60,
         .select("*", F.explode(steps).alias("dl"))
         .withColumns({"r_tb": F.col("tb") + F.col("dt"), "r_lb": F.col("lb") + F.col("dl")})
         .drop("tb", "lb", "dt", "dl")
+        .hint("merge")
     )
     pairs = keyed.join(
         right,
