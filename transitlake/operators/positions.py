@@ -111,15 +111,19 @@ def grid_hotspots_topk(grid: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` busiest cells of every hour.
 
     The rank filter lets Spark insert a per-task group limit before the
-    shuffle, so each task ships at most ``k`` rows per hour.
+    shuffle, so each task ships at most ``k`` rows per hour.  Cells with a
+    NULL key rank after every other cell and are dropped after the window; a
+    filter on them up front would be pushed into the scan, where it re-runs
+    the decoding of time and position for every report.
     """
+    keyed = F.col("hora").isNotNull() & F.col("grid_lat").isNotNull() & F.col("grid_lon").isNotNull()
     order = Window.partitionBy("hora").orderBy(
-        F.desc("pontos"), F.desc("veiculos_distintos"), F.asc("grid_lat"), F.asc("grid_lon")
+        F.desc("_keyed"), F.desc("pontos"), F.desc("veiculos_distintos"), F.asc("grid_lat"), F.asc("grid_lon")
     )
     return (
-        grid.where(F.col("hora").isNotNull() & F.col("grid_lat").isNotNull() & F.col("grid_lon").isNotNull())
+        grid.withColumn("_keyed", keyed)
         .withColumn("posicao", F.row_number().over(order))
-        .where(F.col("posicao") <= k)
+        .where((F.col("posicao") <= k) & F.col("_keyed"))
         .select("hora", "posicao", "grid_lat", "grid_lon", "pontos", "veiculos_distintos")
     )
 
