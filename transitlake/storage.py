@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,9 @@ def warehouse_root(spark: SparkSession) -> str:
     """Root folder for tables written by the jobs."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
+        conf = spark.sparkContext.getConf()
+        if not conf.contains("spark.sql.warehouse.dir") and not conf.get("spark.master", "local").startswith("local"):
+            raise ValueError(f"set {WAREHOUSE_CONF} or spark.sql.warehouse.dir to a folder that the whole cluster shares")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -51,6 +55,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def scratch_table(df: DataFrame, name: str) -> DataFrame:
+    """Store an intermediate result in the checkpoint folder and read it back.
+
+    This cuts lineage like ``checkpoint()``, so lost executors cost no earlier work, but keeps the
+    rows compressed and lets later steps read only the columns that they need.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None, mode: str = "overwrite") -> None:
     """Replace (or append to) a table at ``path``; schema is replaced with the data."""
     writer = df.write.format(fmt).mode(mode)
