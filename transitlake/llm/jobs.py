@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from transitlake.llm import byte_bpe, packing, sharding
+from transitlake.llm import byte_bpe, language_id, packing, quality, sharding
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -22,6 +23,27 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def fold(folds: int) -> Column:
+    """Number of the fold that a document belongs to, from its doc_id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of all documents, learned from those outside fold 2 of 4."""
+    documents = read(spark, folder, "documents")
+    held_out = fold(4) == 2
+    dictionaries = language_id.learn(documents.where(~held_out))
+    return language_id.identify(documents, dictionaries, "doc_id", held_out.alias("held_out"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of all documents, learned from labels outside fold 0 of 5; 1 is predicted from a score of 0.3."""
+    documents, held_out = read(spark, folder, "documents"), fold(5) == 0
+    model = quality.learn(documents, read(spark, folder, "labels").where(~held_out))
+    scored = quality.classify(documents, model, "doc_id", held_out.alias("held_out"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of nearly equal bytes, equal texts together."""
     return sharding.shard_documents(read(spark, folder, "documents"), 16)
