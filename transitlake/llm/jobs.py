@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import byte_bpe, language_id, packing, quality, sharding
+from transitlake.llm import bit_sliced, byte_bpe, language_id, multi_index, packing, quality, sharding
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -28,6 +28,16 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def integer_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of largest integer inner product with every twentieth vector, exactly."""
+    return bit_sliced.top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, steps=64)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    return multi_index.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of all documents, learned from those outside fold 2 of 4."""
     documents = read(spark, folder, "documents")
