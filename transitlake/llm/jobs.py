@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import bit_sliced, byte_bpe, language_id, multi_index, packing, quality, sharding
+from transitlake.llm import bit_sliced, byte_bpe, language_id, multi_index, near_duplicates, packing, quality, sharding
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -54,6 +54,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 3-word shingles are at least 85 % alike."""
+    return near_duplicates.components(read(spark, folder, "documents"), width=3, percent=85)
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of nearly equal bytes, equal texts together."""
     return sharding.shard_documents(read(spark, folder, "documents"), 16)
