@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import bit_sliced, byte_bpe, language_id, multi_index, near_duplicates, packing, quality, sharding
+from transitlake.llm import bit_sliced, byte_bpe, html_text, language_id, multi_index, near_duplicates, packing, quality, sharding
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -69,6 +69,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(read(spark, folder, "documents"), rank_file())
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of all pages."""
+    pages = read(spark, folder, "pages")
+    return html_text.extract(pages, html_text.learn(pages))
+
+
 def encoding_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
     return byte_bpe.round_trip_digests(read(spark, folder, "documents"), rank_file())
