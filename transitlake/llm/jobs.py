@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import bit_sliced, byte_bpe, html_text, language_id, multi_index, near_duplicates, packing, quality, sharding
+from transitlake.llm import bit_sliced, byte_bpe, html_text, language_id, language_model, multi_index, near_duplicates, packing, quality, sharding
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -69,6 +69,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(read(spark, folder, "documents"), rank_file())
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of all documents, learned from those outside fold 0 of 10."""
+    return language_model.score(read(spark, folder, "documents"), fold(10) == 0)
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of all pages."""
     pages = read(spark, folder, "pages")

@@ -55,7 +55,7 @@ def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nd
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct values, and the place of each given value among them."""
-    order = np.argsort(values, kind="stable")
+    order = np.argsort(values)
     ranked = values[order]
     new = np.ones(len(values), bool)
     new[1:] = ranked[1:] != ranked[:-1]
