@@ -6,7 +6,7 @@ backoff weight of the word before it, which makes all probabilities after that w
 never seen share what discounting leaves of the single words.  Discounts are Good-Turing's for counts up
 to 5.
 
-Counts are tables partitioned by hash.  The corpus is cut into chunks of about three million tokens,
+Counts are tables partitioned by hash.  The corpus is cut into chunks of about 1.5 million tokens,
 each with its own numbered vocabulary.  A chunk asks every partition for the counts of its distinct words,
 and then of its distinct pairs, in sorted arrays; the partition adds up what all chunks sent and answers
 in the order asked.  So each exchange moves a number for each distinct word or pair of a chunk, no task
@@ -17,6 +17,7 @@ partitions.
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,9 +29,9 @@ from pyspark.sql import functions as F
 
 from transitlake.llm.vectors import packed
 from transitlake.llm.words import distinct, mix, per_piece
-from transitlake.storage import scratch_table
+from transitlake.storage import ensure_checkpoint_dir, scratch_table
 
-CHUNK_TOKENS = 3_000_000
+CHUNK_TOKENS = 1_500_000
 DISCOUNTED = 5      # counts above this are not discounted
 FREQUENT = 1000     # words that are more than one token in this many, so fewer than this number of words
 END = np.uint64(1)  # stands for the end token among word hashes
@@ -40,12 +41,15 @@ Arrays = dict[str, np.ndarray]
 
 
 def _pack(**arrays: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(packed(**arrays))
+    """Compress arrays; numbers are stored byte by byte, the first bytes of all of them first."""
+    planes = {f"{name} {a.dtype.str}": np.ascontiguousarray(a.reshape(-1, 1).view(np.uint8).reshape(*a.shape, -1).T)
+              for name, a in arrays.items()}
+    return zstandard.ZstdCompressor(level=1).compress(packed(**planes))
 
 
 def _unpack(data: bytes) -> Arrays:
-    with np.load(io.BytesIO(zstandard.ZstdDecompressor().decompress(data))) as arrays:
-        return dict(arrays)
+    with np.load(io.BytesIO(zstandard.ZstdDecompressor().decompress(data))) as planes:
+        return {name.split(" ")[0]: np.ascontiguousarray(planes[name].T).view(name.split(" ")[1])[..., 0] for name in planes}
 
 
 def discounts(often: np.ndarray) -> np.ndarray:
@@ -93,7 +97,7 @@ def _chunks(documents: DataFrame, held_out: Column) -> DataFrame:
         def flush() -> pa.RecordBatch:
             ids, held, sizes, words = map(np.concatenate, zip(*parts))
             vocabulary, place = distinct(np.append(words, END))
-            data = _pack(number=np.int64(number), ids=ids, held=held, sizes=sizes, vocabulary=vocabulary, tokens=place[:-1].astype(np.uint32))
+            data = _pack(number=np.array([number]), ids=ids, held=held, sizes=sizes, vocabulary=vocabulary, tokens=place[:-1].astype(np.uint32))
             return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([data], pa.binary())], names=["chunk", "data"])
 
         for batch in batches:
@@ -112,7 +116,12 @@ def _chunks(documents: DataFrame, held_out: Column) -> DataFrame:
             yield flush()
 
     table = documents.select(F.col("doc_id").cast("long"), held_out.alias("held"), "text")
-    return scratch_table(table.mapInArrow(run, "chunk long, data binary"), "chunks")
+    # Stored by chunk, so that bringing answers to the chunks doesn't shuffle the corpus again.
+    spark, name = documents.sparkSession, f"chunks_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (table.mapInArrow(run, "chunk long, data binary").write.bucketBy(buckets, "chunk")
+     .option("path", f"{ensure_checkpoint_dir(spark)}/{name}").saveAsTable(name, format="parquet"))
+    return spark.table(name)
 
 
 def _slices(hashes: np.ndarray, partitions: int) -> np.ndarray:
@@ -168,10 +177,10 @@ def _pair_requests(own: Arrays, counts: np.ndarray, words: Words, partitions: in
     for p, (a, b) in enumerate(zip(pairs.cuts, pairs.cuts[1:])):
         if a < b:
             first, last = np.searchsorted(pairs.runs, [a, b])
-            short = own["vocabulary"][pairs.after[a:b]].view(np.uint8).reshape(-1, 8)[:, :5]
+            short = np.ascontiguousarray(own["vocabulary"][pairs.after[a:b]].view(np.uint8).reshape(-1, 8)[:, :5])
             yield p, _pack(before=own["vocabulary"][pairs.before[pairs.runs[first:last]]], sizes=np.diff(ends[first:last + 1]).astype(np.uint32),
                            frequent=counts[pairs.before[pairs.runs[first:last]]] * FREQUENT > words.tokens,
-                           after=short, single=counts[pairs.after[a:b]].astype(np.uint32), counts=seen[a:b].astype(np.uint32))
+                           after=short, single=counts[pairs.after[a:b]], counts=seen[a:b].astype(np.uint32))
 
 
 def _count_pairs(words: Words) -> Callable[[list[Arrays]], tuple[list[bytes], bytes]]:
@@ -193,7 +202,7 @@ def _count_pairs(words: Words) -> Callable[[list[Arrays]], tuple[list[bytes], by
         answers, rows, runs = [], 0, 0
         for a in asked:
             n, m = len(a["counts"]), len(a["before"])
-            answers.append(_pack(counts=counts[place[rows:rows + n]].astype(np.uint32), sums=sums[run[runs:runs + m]].astype(np.float64)))
+            answers.append(_pack(counts=counts[place[rows:rows + n]], sums=sums[run[runs:runs + m], :7].astype(np.int64), single=sums[run[runs:runs + m], 7].astype(np.float32)))
             rows, runs = rows + n, runs + m
         frequent = np.zeros(len(names), bool)
         frequent[run] = np.concatenate([a["frequent"] for a in asked])
@@ -246,7 +255,8 @@ def _with_answers(chunks: DataFrame, answers: DataFrame, make: Callable[[Arrays,
 def _score(own: Arrays, counts: np.ndarray, answers: list[Arrays], words: Words, totals: dict[int, np.ndarray], partitions: int) -> np.ndarray:
     """log10 probability of every token of a chunk."""
     pairs, kept = Pairs(own, counts, words, partitions), discounts(totals[0][:6])
-    seen, sums = (np.concatenate([a[x] for a in answers]) for x in ("counts", "sums"))
+    seen = np.concatenate([a["counts"] for a in answers])
+    sums = np.concatenate([np.column_stack([a["sums"], a["single"]]) for a in answers]).astype(np.float64)
     names = own["vocabulary"][pairs.before[pairs.runs]].view(np.int64)
     for i in np.flatnonzero(counts[pairs.before[pairs.runs]] * FREQUENT > words.tokens):
         sums[i] = totals[int(names[i])]
@@ -282,7 +292,7 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
 
     def pair_requests(own: Arrays, found: dict[str, list[Arrays]]) -> pa.Table:
         asked = list(_pair_requests(own, np.concatenate([a["counts"] for a in found["words"]]), words, partitions))
-        return pa.table({"part": pa.array([p for p, _ in asked], pa.int32()), "chunk": pa.array([int(own["number"])] * len(asked), pa.int64()),
+        return pa.table({"part": pa.array([p for p, _ in asked], pa.int32()), "chunk": pa.array([int(own["number"][0])] * len(asked), pa.int64()),
                          "data": pa.array([d for _, d in asked], pa.binary())})
 
     asked = _with_answers(chunks, singles, pair_requests, "part int, chunk long, data binary")
