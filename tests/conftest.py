@@ -4,10 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 input folders (required setting)."""
-    return os.environ["TEST_DATA_DIR"]
+from input_folders import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -48,3 +48,14 @@ def test_components_on_a_chain(spark):
     lines = spark.createDataFrame([(x,) for x in "ABCDE"], "linha string")
     got = {r.linha: (r.componente, r.tamanho) for r in combined.line_components(lines, edges).collect()}
     assert got == {"A": ("A", 4), "B": ("A", 4), "C": ("A", 4), "D": ("A", 4), "E": ("E", 1)}
+
+
+def test_long_chain_is_one_component(spark):
+    # 250 made-up lines, each sharing one vehicle-day with the next.
+    import datetime as dt
+
+    day, names = dt.date(2024, 12, 1), [f"L{(i * 97) % 250:03d}" for i in range(250)]
+    edges = [(names[i + k], (i, day)) for i in range(249) for k in (0, 1)]
+    got = combined.line_components(spark.createDataFrame([(x,) for x in names], "linha string"),
+                                   spark.createDataFrame(edges, "linha string, vd struct<v: bigint, dia: date>"))
+    assert {(r.componente, r.tamanho) for r in got.collect()} == {("L000", 250)}

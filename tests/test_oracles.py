@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from input_folders import data_dir
 from transitlake import jobs
 from transitlake.oracles import oracle_queries
 from transitlake.testing import compare

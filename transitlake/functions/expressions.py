@@ -21,13 +21,13 @@ EARTH_RADIUS_M = 6_371_008.8
 # Lenient integer text: optional surrounding blanks, an optional sign, digits
 # and an optional fraction (at least one digit or a dot must be present).
 # Group 1 is the sign and group 2 the integer digits.
-_LENIENT_INT = r"^[\x00-\x20]*([+-]?)(?=[0-9.])([0-9]*)(?:\.[0-9]*)?[\x00-\x20]*$"
+_LENIENT_INT = r"^[\x00-\x20]*([+-]?)(?=[0-9.])([0-9]*)(?:\.[0-9]*)?[\x00-\x20]*\z"
 
 # Strict layouts of the text timestamps found in the feeds.
-_COMPACT_TS = r"^[0-9]{14}$"  # yyyyMMddHHmmss
-_DMY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"  # dd/MM/yyyy
-_DMY_HM = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"  # dd/MM/yyyy HH:mm
-_CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"  # HH:mm, 00:00 to 23:59
+_COMPACT_TS = r"^[0-9]{12}[0-5][0-9]\z"  # yyyyMMddHHmmss
+_DMY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"  # dd/MM/yyyy
+_DMY_HM = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"  # dd/MM/yyyy HH:mm
+_CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"  # HH:mm, 00:00 to 23:59
 
 
 def _col(c: Column | str) -> Column:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions import normal_line_code
-from transitlake.operators.joins import broadcast_if_small
-from transitlake.storage import ensure_checkpoint_dir
+from transitlake.operators.graph import connected_components
 
 
 def gps_vehicle_number():
@@ -112,33 +111,16 @@ def line_vehicle_links(clean_pos: DataFrame, trips: DataFrame) -> DataFrame:
     return gps.unionByName(trip).distinct().select("linha", F.struct("v", "dia").alias("vd"))
 
 
-def line_components(lines: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Connected components of lines linked through shared vehicle-days, by min-label propagation.
+def line_components(lines: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connected components of lines linked through shared vehicle-days, named by their smallest line.
 
-    Each round sends every line's label to its vehicle-days and takes the
-    smallest label back; it repeats until no label changes.  Labels live in a
-    table of one row per line (broadcast when proven small), edges are stored
-    once partitioned by vehicle-day, and lineage is cut every round with
-    ``checkpoint()`` into the session's checkpoint folder.
+    The lines of a vehicle-day are each linked to the smallest of them, so no pairs are made.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
-    # Edges are stored once, hash-partitioned by vehicle-day: every round's
-    # aggregate and join on ``vd`` then reuses that partitioning.
-    edges = edges.repartition("vd").checkpoint(eager=True)
-    labels = lines.select("linha", F.col("linha").alias("label")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        lab = broadcast_if_small(labels)
-        vd_label = edges.join(lab, "linha").groupBy("vd").agg(F.min("label").alias("vl"))
-        pulled = edges.join(vd_label, "vd").groupBy("linha").agg(F.min("vl").alias("nl"))
-        new = labels.join(pulled, "linha", "left").select(
-            "linha", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("changed"),
-        )
-        new = new.checkpoint(eager=True)
-        changed = new.where(F.col("changed")).limit(1).count()
-        labels = new.select("linha", "label")
-        if changed == 0:
-            break
+    smallest = edges.groupBy("vd").agg(F.min("linha").alias("b"))
+    links = edges.join(smallest, "vd").select(F.col("linha").alias("a"), "b").distinct()
+    groups = connected_components(links)
+    labels = lines.join(groups, F.col("linha") == F.col("node"), "left").select(
+        "linha", F.coalesce("component", "linha").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("tamanho"))
     return labels.join(sizes, "label").select(
         "linha", F.col("label").alias("componente"), "tamanho"

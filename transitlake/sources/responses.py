@@ -1,7 +1,7 @@
 """Landing of raw feed answers: validate each answer, explode its records, list rejections.
 
 Every answer is handled on its own (a map-only job): the JSON body is parsed
-by Spark's JSON reader expression with an explicit schema, so nothing passes
+by Spark as a variant, so nothing passes
 through the Spark driver.
 """
 
@@ -18,8 +18,6 @@ from pyspark.sql.types import (
     StructType,
 )
 
-CORRUPT = "_corrupt"
-
 RECORD_SCHEMA = StructType(
     [
         StructField("_id", LongType()),
@@ -33,7 +31,6 @@ ENVELOPE_SCHEMA = StructType(
     [
         StructField("success", BooleanType()),
         StructField("result", StructType([StructField("records", ArrayType(RECORD_SCHEMA))])),
-        StructField(CORRUPT, StringType()),
     ]
 )
 
@@ -44,17 +41,22 @@ def parse_envelopes(responses: DataFrame) -> DataFrame:
     Checks, in order: HTTP status 200; the body parses as one JSON object;
     its ``success`` member is JSON true.
     """
-    env = F.from_json(
-        F.col("body"), ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    )
-    is_object = F.col("body").rlike(r"^\s*\{")
-    parsed = responses.withColumn("env", F.when(F.col("http_status") == 200, env))
+    # In brackets, text after the object is a second element or an error, not ignored.
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    parsed = responses.withColumn("_all", F.when(F.col("http_status") == 200, whole))
+    answer = F.get("_all", F.lit(0))
+    is_object = (F.size("_all") == 1) & F.schema_of_variant(answer).startswith("OBJECT")
+    success = F.try_variant_get(answer, "$.success", "variant")
+    is_true = (F.schema_of_variant(success) == "BOOLEAN") & F.try_variant_get(success, "$", "boolean")
+    records = F.transform(F.try_variant_get(answer, "$.result.records", "array<variant>"), lambda r: F.struct(
+        F.try_variant_get(r, "$._id", "bigint").alias("_id"), *(F.try_variant_get(r, f"$.{c}", "string").alias(c) for c in ("c1", "c2", "c3"))))
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_status"))
-        .when(F.col("env").isNull() | F.col(f"env.{CORRUPT}").isNotNull() | ~is_object, F.lit("invalid_json"))
-        .when(~F.coalesce(F.col("env.success"), F.lit(False)), F.lit("success_not_true"))
+        .when(~F.coalesce(is_object, F.lit(False)), F.lit("invalid_json"))
+        .when(~F.coalesce(is_true, F.lit(False)), F.lit("success_not_true"))
     )
-    return parsed.withColumn("reason", reason)
+    parsed = parsed.withColumns({"reason": reason, "env": F.struct(F.struct(records.alias("records")).alias("result"))})
+    return parsed.drop("_all")
 
 
 def land_records(checked: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def rejections(checked: DataFrame) -> DataFrame:
 
 def read_envelopes(spark, path: str) -> DataFrame:
     """Records of landed answer files (one JSON document per file); fails if an answer is not a success."""
-    raw = spark.read.schema(StructType(ENVELOPE_SCHEMA.fields[:2])).json(
+    raw = spark.read.schema(ENVELOPE_SCHEMA).json(
         path, multiLine=True
     )
     checked = raw.select(

@@ -21,21 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from transitlake.operators.cleaning import clean_positions
+from transitlake.operators.joins import broadcast_if_small
 from transitlake.operators.positions import grid_keys
 from transitlake.plans.tables import read_pointer, write_pointer
 from transitlake.storage import path_exists
 
 DAY = "dia"
-# Most distinct days one micro-batch may touch; beyond it the whole table is rebuilt.
-MAX_TOUCHED_DAYS = 5000
-
-
-def _day_filter(days: list) -> F.Column:
-    known = [d for d in days if d is not None]
-    cond = F.col(DAY).isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(DAY).isNull()
-    return cond
 
 
 def maintain(stream: DataFrame, partial_fn: Callable[[DataFrame], DataFrame],
@@ -54,10 +45,10 @@ def maintain(stream: DataFrame, partial_fn: Callable[[DataFrame], DataFrame],
         part.write.mode("overwrite").partitionBy(DAY).parquet(f"{partials}/batch_id={batch_id}")
         schema = StructType(list(part.schema.fields) + [StructField("batch_id", LongType())])
         stored = spark.read.schema(schema).parquet(partials)
-        touched = [r[0] for r in part.select(DAY).distinct().limit(MAX_TOUCHED_DAYS + 1).collect()]
-        if not touched:
+        touched = stored.where(F.col("batch_id") == batch_id).select(F.col(DAY).alias("touched")).distinct()
+        if touched.isEmpty():
             return
-        rows = stored if len(touched) > MAX_TOUCHED_DAYS else stored.where(_day_filter(touched))
+        rows = stored.join(broadcast_if_small(touched), F.col(DAY).eqNullSafe(F.col("touched")), "left_semi")
         (
             final_fn(rows.drop("batch_id"))
             .write.mode("overwrite")
