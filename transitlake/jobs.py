@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.operators import approx, cleaning, combined, models, positions, quality, tracks, trips
+from transitlake.operators import approx, cleaning, combined, models, planning, positions, quality, tracks, trips
 from transitlake.plans import refresh as refresh_plan
 from transitlake.plans import regrid
 from transitlake.sources import inputs, responses
@@ -257,7 +257,7 @@ def trip_quarantine(spark: SparkSession, root: str) -> DataFrame:
     tagged = quality.quarantine_trips(raw_trips(spark, root))
     stored = _written(spark, tagged.where(F.col("reason").isNotNull()), root, "trip_quarantine")
     loadable = cleaning.clean_trips(tagged.where(F.col("reason").isNull()).drop("reason"))
-    _written(spark, loadable, root, "clean_trips_loadable")
+    _written(spark, loadable, root, "clean_trips")
     return quality.trip_quarantine_counts(stored)
 
 
@@ -283,6 +283,42 @@ def line_vehicle_components(spark: SparkSession, root: str) -> DataFrame:
     return combined.line_vehicle_components(clean_position_frame(spark, root), deduped_trip_frame(spark, root))
 
 
+# --------------------------------------------------------------- planning --
+
+def line_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """All lines in order of their passengers, stored."""
+    return _written(spark, planning.line_ranking(trips.line_totals(clean_trip_frame(spark, root))), root, "line_ranking")
+
+
+def peak_fleet_requirement(spark: SparkSession, root: str) -> DataFrame:
+    return planning.peak_fleet(deduped_trip_frame(spark, root))
+
+
+def daily_demand_features(spark: SparkSession, root: str) -> DataFrame:
+    """Demand of every line and day with past demand as features, stored."""
+    return _written(spark, planning.daily_demand_features(deduped_trip_frame(spark, root)), root, "daily_demand_features")
+
+
+def vehicle_line_history(spark: SparkSession, root: str) -> DataFrame:
+    """Dated history of each vehicle's main line, stored."""
+    return _written(spark, planning.vehicle_line_history(deduped_trip_frame(spark, root)), root, "vehicle_line_history")
+
+
+def vehicle_day_track_export(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered points of every vehicle and day, exported as JSON files for a map layer."""
+    return _written(spark, planning.day_tracks(clean_position_frame(spark, root)), root, "vehicle_day_tracks", fmt="json")
+
+
+def passenger_density_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers per hour and grid cell, stored."""
+    clean = clean_position_frame(spark, root, keep=("snapshot_id", "record_id"))
+    return _written(spark, planning.passenger_grid(clean, deduped_trip_frame(spark, root)), root, "passenger_density_grid")
+
+
+def line_corridor_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return planning.corridor_overlap(clean_position_frame(spark, root, keep=("snapshot_id", "record_id")))
+
+
 # ---------------------------------------------------------------- quality --
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ tests can compare every job with its statement.
 from __future__ import annotations
 
 from transitlake.operators import combined_sql as c
+from transitlake.operators import planning_sql as n
 from transitlake.operators import positions_sql as p
 from transitlake.operators import trips_sql as t
 from transitlake.sources import responses_sql as r
@@ -64,6 +65,13 @@ def oracle_queries() -> dict[str, str]:
         "line_day_summary": c.LINE_DAY_SUMMARY_SQL,
         "passengers_per_vehicle_day": c.PASSENGERS_PER_VEHICLE_DAY_SQL,
         "line_code_conflicts": c.LINE_CODE_CONFLICTS_SQL,
+        "line_ranking": n.LINE_RANKING_SQL,
+        "peak_fleet_requirement": n.PEAK_FLEET_SQL,
+        "daily_demand_features": n.DAILY_DEMAND_FEATURES_SQL,
+        "vehicle_line_history": n.VEHICLE_LINE_HISTORY_SQL,
+        "vehicle_day_track_export": n.DAY_TRACKS_SQL,
+        "passenger_density_grid": n.PASSENGER_GRID_SQL,
+        "line_corridor_overlap": n.CORRIDOR_OVERLAP_SQL,
         "layer_reconcile": c.LAYER_RECONCILE_SQL,
         "null_profile": c.NULL_PROFILE_SQL,
         "schema_report": c.SCHEMA_REPORT_SQL,
