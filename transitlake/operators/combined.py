@@ -37,26 +37,18 @@ def trip_fleet(trips: DataFrame) -> DataFrame:
 def gps_trip_fleet_match(clean_pos: DataFrame, clean_trips: DataFrame) -> DataFrame:
     """Per shared day and line: vehicles only on positions, only in trips, and in both.
 
-    The two distinct vehicle sets meet in one full outer join; a day is
-    shared when both flags occur on it, found by a window over the day's
-    (line, vehicle) rows, so each input is read once.
+    The two distinct vehicle sets meet in one full outer join and are counted per
+    line; which days both sides share is then told from those few counts.
     """
-    gps = gps_fleet(clean_pos).withColumn("g", F.lit(True))
-    trip = trip_fleet(clean_trips).withColumn("t", F.lit(True))
-    g, t = F.coalesce(F.col("g"), F.lit(False)), F.coalesce(F.col("t"), F.lit(False))
+    g, t = F.col("g").isNotNull(), F.col("t").isNotNull()
+    counts = gps_fleet(clean_pos).withColumn("g", F.lit(True)).join(
+        trip_fleet(clean_trips).withColumn("t", F.lit(True)), on=["dia", "linha", "v"], how="full_outer"
+    ).groupBy("dia", "linha").agg(
+        F.count_if(g & ~t).alias("so_gps"), F.count_if(t & ~g).alias("so_viagens"), F.count_if(g & t).alias("ambos"))
     day = Window.partitionBy("dia")
-    both = (
-        gps.join(trip, on=["dia", "linha", "v"], how="full_outer")
-        .withColumns({"g": g, "t": t})
-        .withColumn("shared", F.max(F.col("g").cast("int")).over(day) + F.max(F.col("t").cast("int")).over(day))
-        .where(F.col("shared") == 2)
-    )
-    gc, tc = F.col("g"), F.col("t")
-    return both.groupBy("dia", "linha").agg(
-        F.count_if(gc & ~tc).alias("so_gps"),
-        F.count_if(tc & ~gc).alias("so_viagens"),
-        F.count_if(gc & tc).alias("ambos"),
-    )
+    on_both = (F.sum(F.col("so_gps") + F.col("ambos")).over(day) > 0) & (
+        F.sum(F.col("so_viagens") + F.col("ambos")).over(day) > 0)
+    return counts.withColumn("shared", on_both).where("shared").drop("shared")
 
 
 def line_day_summary(clean_pos: DataFrame, trips: DataFrame) -> DataFrame:

@@ -48,14 +48,16 @@ g AS (SELECT l.linha, c.dia, coalesce(viagens, 0) AS viagens, CAST(coalesce(usua
       FROM (SELECT DISTINCT linha FROM d) l
       CROSS JOIN (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS dia) c
       LEFT JOIN d ON d.linha = l.linha AND d.dia = c.dia)
-SELECT linha, dia, CAST(isodow(dia) AS INTEGER) AS dia_semana, viagens, usuarios,
-       (SELECT usuarios FROM g p WHERE p.linha = g.linha AND p.dia = g.dia - 1) AS usuarios_1d,
-       (SELECT usuarios FROM g p WHERE p.linha = g.linha AND p.dia = g.dia - 7) AS usuarios_7d,
-       (SELECT CASE WHEN count(*) = 7 THEN avg(usuarios) END FROM g p
-        WHERE p.linha = g.linha AND p.dia IN (g.dia - 1, g.dia - 2, g.dia - 3, g.dia - 4, g.dia - 5, g.dia - 6, g.dia - 7)) AS media_7d,
-       (SELECT CASE WHEN count(*) = 4 THEN avg(usuarios) END FROM g p
-        WHERE p.linha = g.linha AND p.dia IN (g.dia - 7, g.dia - 14, g.dia - 21, g.dia - 28)) AS media_4s
-FROM g
+SELECT g.linha, g.dia, CAST(isodow(g.dia) AS INTEGER) AS dia_semana, g.viagens, g.usuarios,
+       d1.usuarios AS usuarios_1d, d7.usuarios AS usuarios_7d,
+       CASE WHEN d7.dia IS NOT NULL THEN avg(g.usuarios) OVER (PARTITION BY g.linha ORDER BY g.dia
+         RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) END AS media_7d,
+       (d7.usuarios + d14.usuarios + d21.usuarios + d28.usuarios) / 4 AS media_4s
+FROM g LEFT JOIN g d1 ON d1.linha = g.linha AND d1.dia = g.dia - 1
+LEFT JOIN g d7 ON d7.linha = g.linha AND d7.dia = g.dia - 7
+LEFT JOIN g d14 ON d14.linha = g.linha AND d14.dia = g.dia - 14
+LEFT JOIN g d21 ON d21.linha = g.linha AND d21.dia = g.dia - 21
+LEFT JOIN g d28 ON d28.linha = g.linha AND d28.dia = g.dia - 28
 """
 
 VEHICLE_LINE_HISTORY_SQL = _TRIPS + """, c AS (

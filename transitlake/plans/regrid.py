@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.functions import hour_start
+from transitlake.operators.joins import broadcast_if_small
 from transitlake.operators.positions import density_grid
 from transitlake.storage import write_by_date
 
@@ -30,10 +31,11 @@ def touched_days(changed: DataFrame) -> DataFrame:
 def rebuild_days(spark: SparkSession, all_clean: DataFrame, changed: DataFrame, path: str) -> None:
     """Recompute the grid of every day touched by ``changed`` from all rows, and replace those days.
 
-    The touched days join the rows by a null-safe semi-join, so the NULL-hour
+    The touched days, a few rows, are sent to every task (after a check of their size)
+    and join the rows by a null-safe semi-join, so the reports aren't shuffled by day and the NULL-hour
     day is handled like any other; untouched day partitions keep their files.
     """
-    days = touched_days(changed)
+    days = broadcast_if_small(touched_days(changed))
     rows = all_clean.withColumn("_d", F.to_date(hour_start("timestamp")))
     affected = rows.join(days, rows["_d"].eqNullSafe(days[DAY]), "left_semi").drop("_d")
     write_grid_days(grid_by_day(affected), path)
