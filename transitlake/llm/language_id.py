@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from transitlake.storage import scratch_table
+
 SAMPLE_DOCUMENTS = 1000  # labelled documents that a language's dictionary is taken from, at most
 SAMPLE_CHARACTERS = 400  # characters taken from each, from its middle
 BLOCK = 2048             # characters compressed at a time
@@ -38,11 +40,17 @@ def learn(labelled: DataFrame) -> dict[str, bytes]:
     """Dictionary of each language from rows of (doc_id, text, lang); rows without text or language don't count.
 
     The sample is bounded by SAMPLE_DOCUMENTS and SAMPLE_CHARACTERS for each language and chosen by a
-    hash of doc_id, so it is the same on every run.
+    hash of doc_id, so it is the same on every run.  Counts per range of hashes tell which ranges hold
+    the sample, so that only the documents of those are put in order, however many a language has.
     """
     usable = labelled.where("lang is not null and text is not null")
+    ranged = scratch_table(usable.select("doc_id", "lang", F.shiftright(F.xxhash64("doc_id"), 54).alias("range")), "labelled")
+    earlier = Window.partitionBy("lang").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    needed = ranged.groupBy("lang", "range").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    needed = needed.where(F.col("before") < SAMPLE_DOCUMENTS).select("lang", "range")  # 1024 for each language at most
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCUMENTS)
+    chosen = ranged.join(F.broadcast(needed), ["lang", "range"]).withColumn("n", F.row_number().over(order)).where(
+        F.col("n") <= SAMPLE_DOCUMENTS)
     middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - SAMPLE_CHARACTERS // 2)
     rows = usable.join(F.broadcast(chosen.select("doc_id", "lang", "n")), ["doc_id", "lang"]).select(
         "lang", "n", F.substring("text", middle, F.lit(SAMPLE_CHARACTERS)).alias("text")).collect()
