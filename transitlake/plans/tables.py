@@ -72,10 +72,10 @@ def version_path(table_root: str, version: str) -> str:
 
 
 def write_version(spark: SparkSession, df: DataFrame, table_root: str, version: str,
-                  fmt: str = "parquet", **extra) -> dict:
+                  fmt: str = "parquet", partition_by=None, **extra) -> dict:
     """Write ``df`` as a new version, count it from storage, and commit the pointer."""
     path = version_path(table_root, version)
-    write_table(df, path, fmt=fmt)
+    write_table(df, path, fmt=fmt, partition_by=partition_by)
     rows = read_table(spark, path, fmt=fmt, schema=df.schema).count()
     record = {"version": version, "path": path, "format": fmt, "row_count": rows, **extra}
     write_pointer(spark, table_root, record)
