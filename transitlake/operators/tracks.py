@@ -246,8 +246,9 @@ def bus_bunching(clean: DataFrame, max_m: float = 200.0, max_s: int = 60,
     """Pairs of vehicles of one line reporting within ``max_m`` metres and ``max_s`` seconds.
 
     Reports are keyed by (line, time bucket of ``max_s`` seconds, latitude
-    band at least ``max_m`` wide); one side is copied to the neighbouring
-    buckets and bands, so any close pair shares a key exactly once.  The
+    band at least ``max_m`` wide).  One side is copied to half of the eight
+    neighbouring keys, since the other half is reached from the other report of
+    a pair, so any close pair shares a key exactly once.  The
     keyed reports are stored once with ``checkpoint()``: both sides read them
     instead of decoding the raw input twice.  Both sides grow with the
     reports, so the join is pinned to a sort-merge join: a low size estimate
@@ -266,23 +267,25 @@ def bus_bunching(clean: DataFrame, max_m: float = 200.0, max_s: int = 60,
     )
     ensure_checkpoint_dir(keyed.sparkSession)
     keyed = keyed.checkpoint(eager=True)
-    steps = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    steps = F.array(*[F.struct(F.lit(dt).alias("dt"), F.lit(dl).alias("dl"))
+                      for dt, dl in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))])
     right = (
         keyed.select(
             F.col("linha").alias("r_linha"), F.col("veiculo").alias("r_veiculo"),
             F.col("timestamp").alias("r_timestamp"), F.col("lat").alias("r_lat"),
             F.col("lon").alias("r_lon"), F.col("s").alias("r_s"),
-            "tb", "lb", F.explode(steps).alias("dt"),
+            "tb", "lb", F.explode(steps).alias("step"),
         )
-        .select("*", F.explode(steps).alias("dl"))
-        .withColumns({"r_tb": F.col("tb") + F.col("dt"), "r_lb": F.col("lb") + F.col("dl")})
-        .drop("tb", "lb", "dt", "dl")
+        .withColumns({"r_tb": F.col("tb") + F.col("step.dt"), "r_lb": F.col("lb") + F.col("step.dl"),
+                      "same_key": (F.col("step.dt") == 0) & (F.col("step.dl") == 0)})
+        .drop("tb", "lb", "step")
         .hint("merge")
     )
+    # Two reports of one key meet twice, those of neighbouring keys once and in either order.
+    once = (keyed["veiculo"] < right["r_veiculo"]) | (~right["same_key"] & (keyed["veiculo"] > right["r_veiculo"]))
     pairs = keyed.join(
         right,
-        (keyed["linha"] == right["r_linha"]) & (keyed["tb"] == right["r_tb"]) & (keyed["lb"] == right["r_lb"])
-        & (keyed["veiculo"] < right["r_veiculo"]),
+        (keyed["linha"] == right["r_linha"]) & (keyed["tb"] == right["r_tb"]) & (keyed["lb"] == right["r_lb"]) & once,
         "inner",
     ).where(
         (F.abs(F.col("s") - F.col("r_s")) <= max_s)
@@ -291,8 +294,8 @@ def bus_bunching(clean: DataFrame, max_m: float = 200.0, max_s: int = 60,
     return pairs.groupBy(
         "linha",
         F.to_date(F.least("timestamp", "r_timestamp")).alias("dia"),
-        F.col("veiculo").alias("veiculo_a"),
-        F.col("r_veiculo").alias("veiculo_b"),
+        F.least("veiculo", "r_veiculo").alias("veiculo_a"),
+        F.greatest("veiculo", "r_veiculo").alias("veiculo_b"),
     ).agg(F.count(F.lit(1)).alias("encontros"))
 
 

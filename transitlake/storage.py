@@ -106,11 +106,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def write_by_date(df: DataFrame, path: str, day_col: str = "dia", replace_all: bool = False) -> None:
     """Write ``df`` partitioned by ``day_col``, replacing only the days present in ``df``.
 
-    Rows are grouped into one task per day before writing, so each day
-    partition gets one file; untouched days keep their files.  ``replace_all``
-    replaces the whole table instead.
+    Rows are grouped by day before writing, so a day gets few files; a day too
+    large for one task is split over several.  Untouched days keep their files.
+    ``replace_all`` replaces the whole table instead.
     """
-    writer = df.repartition(day_col).write.mode("overwrite").partitionBy(day_col)
+    writer = df.hint("rebalance", day_col).write.mode("overwrite").partitionBy(day_col)
     if not replace_all:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
