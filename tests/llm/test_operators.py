@@ -1,6 +1,7 @@
 """Training-data operators against brute force, round trips and held-out answers; all rows are made up here."""
 
 import base64
+import functools
 import math
 import os
 import random
@@ -137,6 +138,48 @@ def test_language_model_is_normalised(documents):
         assert rows[doc_id].base_score == pytest.approx(base) and rows[doc_id].n_tokens == len(words) and rows[doc_id].score < 0
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_backs_off_order_by_order(documents, order):
+    texts = {r[0]: re.findall(r"[^\x20\x09-\x0D]+", (r[1] or "").lower()) + ["\n"] for r in _documents()}
+    counts, after = Counter(), {}
+    for doc_id, words in texts.items():
+        padded = ["\n"] * (order - 1) + words
+        for i in range(order - 1, len(padded)) if doc_id % 10 else ():
+            for n in range(order):
+                counts[tuple(padded[i - n:i + 1])] += 1
+                after.setdefault(tuple(padded[i - n:i]), set()).add(padded[i])
+    total = {c: sum(counts[(*c, w)] for w in ws) for c, ws in after.items()}
+    often = {n: np.array([sum(c == r for s, c in counts.items() if len(s) == n) for r in range(1, 7)], float) for n in range(1, order + 1)}
+    kept = {n: language_model.discounts(often[n]) for n in often}
+
+    def share(s):
+        return counts[s] * (kept[len(s)][counts[s]] if counts[s] <= 5 else 1) / (total[s[:-1]] + 1)
+
+    @functools.cache
+    def left(context):
+        return 1 - sum(share((*context, w)) for w in after[context])
+
+    @functools.cache
+    def backoff(context):
+        return left(context) / (1 - sum(probability((*context[1:], w)) for w in after[context]))
+
+    def probability(s):
+        if counts[s]:
+            return share(s)
+        if len(s) == 1:
+            return left(())
+        return probability(s[1:]) * (backoff(s[:-1]) if s[:-1] in after else 1)
+
+    vocabulary = [*after[()], "never seen"]
+    for context in list(after)[:200]:
+        assert sum(probability((*context, w)) for w in vocabulary) == pytest.approx(1)
+    rows = {r.doc_id: r.score for r in language_model.score(documents, F.col("doc_id") % 10 == 0, order).collect()}
+    for doc_id, words in texts.items():
+        padded = ["\n"] * (order - 1) + words
+        expected = sum(math.log10(probability(tuple(padded[i:i + order]))) for i in range(len(words)))
+        assert rows[doc_id] == pytest.approx(expected, rel=1e-6)
+
+
 def test_article_is_found_in_known_and_new_layouts(spark):
     body = "<h1>Title {0}</h1><p>The bus number {0} stops here &amp; there.</p><p>It goes on in the morning.</p>"
     page = "<html><body><nav><a href='/'>Home</a></nav><article>" + body + "</article><footer>All rights</footer></body></html>"

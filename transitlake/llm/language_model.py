@@ -1,17 +1,18 @@
-"""Log-probabilities of whole texts under a Katz backoff model of word pairs, learned from the corpus.
+"""Log-probabilities of whole texts under a Katz backoff model of word sequences, learned from the corpus.
 
-A text is its words and one end token.  The probability of a word after another is its discounted count
-after that word where the pair was seen, and otherwise the probability of the word alone times the
-backoff weight of the word before it, which makes all probabilities after that word sum to 1.  Words
-never seen share what discounting leaves of the single words.  Discounts are Good-Turing's for counts up
-to 5.
+A text is its words and one end token, and end tokens also stand before its first word.  In a model of
+order n, the probability of a word after n - 1 others is its discounted count after them where that
+sequence was seen.  Otherwise it is the word's probability after the last n - 2 of them, found in the same
+way down to single words, times a backoff weight that makes all probabilities after those n - 1 words sum
+to 1.  Words never seen share what discounting leaves of the single words.  Discounts are Good-Turing's
+for counts up to 5, and each order has its own.
 
 Counts are tables partitioned by hash.  The corpus is cut into chunks of about 1.5 million tokens,
 each with its own numbered vocabulary.  A chunk asks every partition for the counts of its distinct words,
-and then of its distinct pairs, in sorted arrays; the partition adds up what all chunks sent and answers
-in the order asked.  So each exchange moves a number for each distinct word or pair of a chunk, no task
-holds more than a chunk or a partition, and pairs after very frequent words are spread over all
-partitions.
+then of its distinct pairs, and so on up to the order, in sorted arrays; the partition adds up what all
+chunks sent and answers in the order asked.  So each exchange moves a number for each distinct sequence of
+a chunk, no task holds more than a chunk or a partition, and sequences that begin with a very frequent
+context are spread over all partitions.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ from transitlake.storage import ensure_checkpoint_dir, scratch_table
 
 CHUNK_TOKENS = 1_500_000
 DISCOUNTED = 5      # counts above this are not discounted
-FREQUENT = 1000     # words that are more than one token in this many, so fewer than this number of words
+FREQUENT = 1000     # contexts before more than one token in this many, so fewer than this number of contexts
+ORDER = 3           # words in the longest sequences counted
 END = np.uint64(1)  # stands for the end token among word hashes
 _TOTALS = -1        # chunk number of rows with sums over a partition
 
@@ -146,44 +148,116 @@ def _count_words(asked: list[Arrays]) -> tuple[list[bytes], bytes]:
     return [_pack(counts=a) for a in answers], _pack(words=np.zeros(1, np.uint64), sums=totals)
 
 
-class Pairs:
-    """Distinct pairs of neighbouring words of a chunk, in the order in which partitions are asked for them."""
+def _contexts(own: Arrays, order: int) -> np.ndarray:
+    """Hash of the order - 1 tokens before every token of a chunk; before a text's first word are end tokens."""
+    words, sizes = own["vocabulary"][own["tokens"]], own["sizes"]
+    inside = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    names = np.where(inside >= 1, np.roll(words, 1), END)
+    for back in range(2, order):
+        names = mix(names) + np.where(inside >= back, np.roll(words, back), END)
+    return names
 
-    def __init__(self, own: Arrays, counts: np.ndarray, words: Words, partitions: int):
-        vocabulary, after = own["vocabulary"], own["tokens"].astype(np.int64)
-        before = np.concatenate([[np.searchsorted(vocabulary, END)], after[:-1]])
-        pairs, place = distinct(before * len(vocabulary) + after)
-        before, after = np.divmod(pairs, len(vocabulary))
-        spread = mix(vocabulary[before])
-        frequent = counts[before] * FREQUENT > words.tokens
-        spread[frequent] = mix(vocabulary[before[frequent]] + mix(vocabulary[after[frequent]]))
+
+class Sequences:
+    """Distinct sequences of ``order`` tokens of a chunk, in the order in which partitions are asked for them.
+
+    ``often`` tells for every token how often the tokens before it stand in the training texts.
+    """
+
+    def __init__(self, own: Arrays, order: int, often: np.ndarray, words: Words, partitions: int):
+        vocabulary = own["vocabulary"]
+        names, context = distinct(_contexts(own, order))
+        frequent = np.zeros(len(names), bool)
+        frequent[context] = often * FREQUENT > words.tokens
+        found, place = distinct(context * len(vocabulary) + own["tokens"])
+        context, after = np.divmod(found, len(vocabulary))
+        spread, wide = names[context], frequent[context]
+        spread[wide] = mix(spread[wide] + mix(vocabulary[after[wide]]))
         partition = _slices(spread, partitions)
-        order = np.argsort(partition, kind="stable")
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        self.place, self.before, self.after, self.partition = back[place], before[order], after[order], partition[order]
-        self.cuts = np.searchsorted(self.partition, np.arange(partitions + 1))
-        new = np.ones(len(order), bool)
-        new[1:] = (self.before[1:] != self.before[:-1]) | (self.partition[1:] != self.partition[:-1])
+        order_asked = np.argsort(partition, kind="stable")
+        back = np.empty_like(order_asked)
+        back[order_asked] = np.arange(len(order_asked))
+        context, partition = context[order_asked], partition[order_asked]
+        self.place, self.after = back[place], after[order_asked]
+        self.cuts = np.searchsorted(partition, np.arange(partitions + 1))
+        new = np.ones(len(context), bool)
+        new[1:] = (context[1:] != context[:-1]) | (partition[1:] != partition[:-1])
         self.runs = np.flatnonzero(new)
         self.run = np.cumsum(new) - 1
+        self.names, self.frequent = names[context[self.runs]], frequent[context[self.runs]]
+
+
+class Order:
+    """What all partitions together know of the sequences of one order: discounts, and sums after frequent contexts."""
+
+    def __init__(self, totals: dict[int, np.ndarray]):
+        self.kept = discounts(totals[0][:6])
+        names = np.array(list(totals), np.int64).view(np.uint64)
+        rank = np.argsort(names)
+        self.names, self.sums = names[rank], np.array(list(totals.values()))[rank]
+
 
+class Tokens:
+    """Every token of a chunk in the longest sequences that have been counted so far.
 
-def _pair_requests(own: Arrays, counts: np.ndarray, words: Words, partitions: int) -> Iterator[tuple[int, bytes]]:
-    pairs = Pairs(own, counts, words, partitions)
+    ``seen`` is how often the sequence ending at the token stands in the training texts, ``total`` how often
+    its context does, and ``probability`` that of the token after its context.
+    """
+
+    def __init__(self, own: Arrays, found: dict[str, list[Arrays]], words: Words, orders: list[Order], partitions: int):
+        counts = np.concatenate([a["counts"] for a in found["words"]])
+        self.own, self.words, self.partitions, self.order = own, words, partitions, 1
+        self.texts = counts[np.searchsorted(own["vocabulary"], END)]
+        self.single = self.seen = counts[own["tokens"]].astype(np.int64)
+        self.total = np.full(len(self.seen), words.tokens)
+        self.probability = words.probability(self.seen)
+        for order in orders:
+            self._lengthen(order, found[_kind(self.order + 1)])
+
+    def longer(self) -> tuple[Sequences, np.ndarray]:
+        """The sequences with one more token, and how often the context of each token was seen."""
+        often = np.roll(self.seen, 1)
+        often[np.cumsum(self.own["sizes"]) - self.own["sizes"]] = self.texts
+        return Sequences(self.own, self.order + 1, often, self.words, self.partitions), often
+
+    def _lengthen(self, order: Order, answers: list[Arrays]) -> None:
+        sequences, often = self.longer()
+        sums = np.concatenate([a["sums"] for a in answers])
+        taken = np.concatenate([a["taken"] for a in answers])
+        lost = sums @ (np.arange(1, DISCOUNTED + 1) * (1 - order.kept[1:]))
+        wide = np.flatnonzero(sequences.frequent)
+        all_after = order.sums[np.searchsorted(order.names, sequences.names[wide])]
+        lost[wide] = all_after[:, :DISCOUNTED] @ (np.arange(1, DISCOUNTED + 1) * (1 - order.kept[1:]))
+        taken[wide] = all_after[:, 7]
+        run = sequences.run[sequences.place]
+        seen = np.concatenate([a["counts"] for a in answers])[sequences.place].astype(np.int64)
+        backoff = np.where(often > 0, (1 + lost[run]) / (often + 1) * (self.total + 1) / (self.total + 1 - taken[run]), 1.0)
+        self.probability = np.where(seen > 0, _discounted(seen, order.kept) / (often + 1), backoff * self.probability)
+        self.seen, self.total, self.order = seen, often, self.order + 1
+
+
+def _kind(order: int) -> str:
+    return f"order {order}"
+
+
+def _sequence_requests(tokens: Tokens) -> Iterator[tuple[int, bytes]]:
+    own, (sequences, _) = tokens.own, tokens.longer()
     training = np.repeat(~own["held"], own["sizes"])
-    seen = np.bincount(pairs.place[training], minlength=len(pairs.after))
-    ends = np.append(pairs.runs, len(pairs.after))
-    for p, (a, b) in enumerate(zip(pairs.cuts, pairs.cuts[1:])):
+    counts = np.bincount(sequences.place[training], minlength=len(sequences.after)).astype(np.uint32)
+    shorter = np.zeros(len(sequences.after), np.uint32)
+    shorter[sequences.place] = tokens.seen
+    ends = np.append(sequences.runs, len(sequences.after))
+    for p, (a, b) in enumerate(zip(sequences.cuts, sequences.cuts[1:])):
         if a < b:
-            first, last = np.searchsorted(pairs.runs, [a, b])
-            short = np.ascontiguousarray(own["vocabulary"][pairs.after[a:b]].view(np.uint8).reshape(-1, 8)[:, :5])
-            yield p, _pack(before=own["vocabulary"][pairs.before[pairs.runs[first:last]]], sizes=np.diff(ends[first:last + 1]).astype(np.uint32),
-                           frequent=counts[pairs.before[pairs.runs[first:last]]] * FREQUENT > words.tokens,
-                           after=short, single=counts[pairs.after[a:b]], counts=seen[a:b].astype(np.uint32))
+            first, last = np.searchsorted(sequences.runs, [a, b])
+            short = np.ascontiguousarray(own["vocabulary"][sequences.after[a:b]].view(np.uint8).reshape(-1, 8)[:, :5])
+            yield p, _pack(before=sequences.names[first:last], sizes=np.diff(ends[first:last + 1]).astype(np.uint32),
+                           frequent=sequences.frequent[first:last], after=short, shorter=shorter[a:b], counts=counts[a:b])
+
 
+def _count_sequences(kept: np.ndarray) -> Callable[[list[Arrays]], tuple[list[bytes], bytes]]:
+    """Count sequences, given the discounts of those that are one token shorter."""
 
-def _count_pairs(words: Words) -> Callable[[list[Arrays]], tuple[list[bytes], bytes]]:
     def count(asked: list[Arrays]) -> tuple[list[bytes], bytes]:
         names, run = distinct(np.concatenate([a["before"] for a in asked]))
         before = np.repeat(run, np.concatenate([a["sizes"] for a in asked]))
@@ -194,15 +268,16 @@ def _count_pairs(words: Words) -> Callable[[list[Arrays]], tuple[list[bytes], by
         counts = np.bincount(place, np.concatenate([a["counts"] for a in asked]), len(keys)).astype(np.int64)
         example = np.empty(len(keys), np.int64)
         example[place] = np.arange(len(place))
-        owner, single = before[example], np.concatenate([a["single"] for a in asked])[example].astype(np.int64)
+        owner, shorter = before[example], np.concatenate([a["shorter"] for a in asked])[example].astype(np.int64)
         seen = counts > 0
         sums = np.stack([np.bincount(owner[counts == r], minlength=len(names)) for r in range(1, DISCOUNTED + 1)] + [
             np.zeros(len(names)), np.bincount(owner, counts, len(names)),
-            np.bincount(owner[seen], words.probability(single[seen]), len(names))], axis=1)
-        answers, rows, runs = [], 0, 0
+            np.bincount(owner[seen], _discounted(shorter[seen], kept), len(names))], axis=1)
+        few, answers, rows, runs = sums[:, :DISCOUNTED].astype(np.uint32), [], 0, 0
         for a in asked:
             n, m = len(a["counts"]), len(a["before"])
-            answers.append(_pack(counts=counts[place[rows:rows + n]], sums=sums[run[runs:runs + m], :7].astype(np.int64), single=sums[run[runs:runs + m], 7].astype(np.float32)))
+            mine = run[runs:runs + m]
+            answers.append(_pack(counts=counts[place[rows:rows + n]].astype(np.uint32), sums=few[mine], taken=sums[mine, 7]))
             rows, runs = rows + n, runs + m
         frequent = np.zeros(len(names), bool)
         frequent[run] = np.concatenate([a["frequent"] for a in asked])
@@ -221,11 +296,11 @@ def _exchange(requests: DataFrame, count: Callable[[list[Arrays]], tuple[list[by
         return pa.table({"kind": [kind] * n, "chunk": pa.array([*table.column("chunk").to_pylist(), _TOTALS], pa.int64()),
                          "part": pa.array([key[0].as_py()] * n, pa.int32()), "data": pa.array([*answers, totals], pa.binary())})
 
-    return scratch_table(requests.groupBy("part").applyInArrow(run, "kind string, chunk long, part int, data binary"), kind)
+    return scratch_table(requests.groupBy("part").applyInArrow(run, "kind string, chunk long, part int, data binary"), kind.replace(" ", "_"))
 
 
 def _totals(answers: DataFrame) -> dict[int, np.ndarray]:
-    """Sums over all partitions: under 0 those of everything counted, and those after each very frequent word."""
+    """Sums over all partitions: under 0 those of everything counted, and those after each very frequent context."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,25 +327,8 @@ def _with_answers(chunks: DataFrame, answers: DataFrame, make: Callable[[Arrays,
     return chunks.groupBy("chunk").cogroup(answers.where(F.col("chunk") != _TOTALS).groupBy("chunk")).applyInArrow(run, schema)
 
 
-def _score(own: Arrays, counts: np.ndarray, answers: list[Arrays], words: Words, totals: dict[int, np.ndarray], partitions: int) -> np.ndarray:
-    """log10 probability of every token of a chunk."""
-    pairs, kept = Pairs(own, counts, words, partitions), discounts(totals[0][:6])
-    seen = np.concatenate([a["counts"] for a in answers])
-    sums = np.concatenate([np.column_stack([a["sums"], a["single"]]) for a in answers]).astype(np.float64)
-    names = own["vocabulary"][pairs.before[pairs.runs]].view(np.int64)
-    for i in np.flatnonzero(counts[pairs.before[pairs.runs]] * FREQUENT > words.tokens):
-        sums[i] = totals[int(names[i])]
-    lost = sums[:, :DISCOUNTED] @ (np.arange(1, DISCOUNTED + 1) * (1 - kept[1:]))
-    total = sums[:, 6]
-    backoff = np.where(total > 0, (1 + lost) / (total + 1) / np.maximum(1 - sums[:, 7], words.unknown / 2), 1.0)
-    seen = seen.astype(np.int64)
-    probability = np.where(seen > 0, _discounted(seen, kept) / (total[pairs.run] + 1),
-                           backoff[pairs.run] * words.probability(counts[pairs.after]))
-    return np.log10(probability)[pairs.place]
-
-
-def score(documents: DataFrame, held_out: Column) -> DataFrame:
-    """Score every whole text by a model of the texts that are not held out.
+def score(documents: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
+    """Score every whole text by a model of this order of the texts that are not held out.
 
     Returns doc_id, held_out, n_tokens (words and the end), n_known (tokens that occur in training
     texts), train_tokens, base_score (single words, 0.1 added to every count) and score (this model), both
@@ -290,25 +348,28 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     singles = _exchange(chunks.mapInArrow(requests, "part int, chunk long, data binary"), _count_words, "words")
     words = Words(_totals(singles)[0])
 
-    def pair_requests(own: Arrays, found: dict[str, list[Arrays]]) -> pa.Table:
-        asked = list(_pair_requests(own, np.concatenate([a["counts"] for a in found["words"]]), words, partitions))
-        return pa.table({"part": pa.array([p for p, _ in asked], pa.int32()), "chunk": pa.array([int(own["number"][0])] * len(asked), pa.int64()),
-                         "data": pa.array([d for _, d in asked], pa.binary())})
+    orders: list[Order] = []
+    answers, kept = singles, words.kept
 
-    asked = _with_answers(chunks, singles, pair_requests, "part int, chunk long, data binary")
-    pairs = _exchange(asked, _count_pairs(words), "pairs")
-    totals = _totals(pairs)
+    for longer in range(2, order + 1):
+        def sequence_requests(own: Arrays, found: dict[str, list[Arrays]], known: tuple[Order, ...] = tuple(orders)) -> pa.Table:
+            asked = list(_sequence_requests(Tokens(own, found, words, known, partitions)))
+            return pa.table({"part": pa.array([p for p, _ in asked], pa.int32()), "chunk": pa.array([int(own["number"][0])] * len(asked), pa.int64()),
+                             "data": pa.array([d for _, d in asked], pa.binary())})
+
+        asked = _with_answers(chunks, answers, sequence_requests, "part int, chunk long, data binary")
+        found = _exchange(asked, _count_sequences(kept), _kind(longer))
+        orders.append(Order(_totals(found)))
+        answers, kept = answers.union(found), orders[-1].kept
 
     def scores(own: Arrays, found: dict[str, list[Arrays]]) -> pa.Table:
-        counts = np.concatenate([a["counts"] for a in found["words"]])
+        tokens = Tokens(own, found, words, orders, partitions)
         begin = np.cumsum(own["sizes"]) - own["sizes"]
-        each = counts[own["tokens"]]
-        base = np.log10((each + 0.1) / (words.tokens + 0.1 * (words.types + 1)))
-        model = _score(own, counts, found["pairs"], words, totals, partitions)
+        base = np.log10((tokens.single + 0.1) / (words.tokens + 0.1 * (words.types + 1)))
         return pa.table({
             "doc_id": own["ids"], "held_out": own["held"], "n_tokens": own["sizes"].astype(np.int64),
-            "n_known": np.add.reduceat((each > 0).astype(np.int64), begin), "train_tokens": np.full(len(begin), int(words.tokens)),
-            "base_score": np.add.reduceat(base, begin), "score": np.add.reduceat(model, begin)})
+            "n_known": np.add.reduceat((tokens.single > 0).astype(np.int64), begin), "train_tokens": np.full(len(begin), int(words.tokens)),
+            "base_score": np.add.reduceat(base, begin), "score": np.add.reduceat(np.log10(tokens.probability), begin)})
 
-    return _with_answers(chunks, singles.union(pairs), scores, "doc_id long, held_out boolean, n_tokens long, n_known long, "
+    return _with_answers(chunks, answers, scores, "doc_id long, held_out boolean, n_tokens long, n_known long, "
                          "train_tokens long, base_score double, score double")
