@@ -7,6 +7,7 @@ reads; ``run`` stores every step's result and reads it back, so a lost executor
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake.llm import language_id, near_duplicates, packing, quality
 from transitlake.llm.jobs import rank_file, read
@@ -28,9 +29,18 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
-    kept = near_duplicates.components(docs, width=5, percent=80).where("kept").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id").select(*docs.columns)
+    """Keep one document of every group of near-duplicates, the one with the smallest doc_id.
+
+    Rows are told apart by numbers of their own, so a doc_id may be null or repeated: different texts are
+    all kept, whatever their doc_id.  A doc_id that is null comes after all others.
+    """
+    # Stored, so that every later read sees the same numbers.
+    rows = scratch_table(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates.components(rows.select(F.col("row_number").alias("doc_id"), "text"), width=5, percent=80)
+    members = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(rows.select("row_number", "doc_id"), "row_number")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_number")
+    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from transitlake.llm import (bit_sliced, byte_bpe, html_text, language_id, language_model, multi_index, near_duplicates,
                              packing, quality, sharding)
 from transitlake.llm.jobs import rank_file
@@ -94,6 +95,14 @@ def test_near_duplicates_equal_brute_force(documents):
     assert {r.doc_id: r.component_id for r in got} == group and all(r.n_shingles == len(sets[r.doc_id]) for r in got)
 
 
+def test_different_texts_are_kept_whatever_their_doc_id(spark):
+    a, b, c, d = (" ".join(f"{name}{j}" for j in range(40)) for name in "abcd")
+    rows = [(1, a), (7, a), (7, b), (None, c), (None, d), (None, a), (8, d + " more"), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.one_of_each(spark, docs, "").collect()]
+    assert Counter(kept) == Counter([(1, a), (7, b), (None, c), (8, d + " more"), (9, None)])
+
+
 def test_searches_equal_brute_force(spark):
     random_ = np.random.default_rng(2)
     vectors = {i: (v / np.linalg.norm(v)).round(2) for i, v in enumerate(random_.normal(size=(300, 16)))}
