@@ -95,6 +95,13 @@ def test_near_duplicates_equal_brute_force(documents):
     assert {r.doc_id: r.component_id for r in got} == group and all(r.n_shingles == len(sets[r.doc_id]) for r in got)
 
 
+def test_rows_of_one_document_share_a_component(spark):
+    a, b, c = (" ".join(f"{name}{j}" for j in range(40)) for name in "abc")
+    rows = [(3, a), (5, a), (5, b), (5, None), (6, b), (7, c), (8, None), (9, c), (9, b + " more"), (-2, None), (-2, "")]
+    got = near_duplicates.components(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter((r.doc_id, r.component_id) for r in got) == Counter((d, d if d in (8, -2) else 3) for d, _ in rows)
+
+
 def test_different_texts_are_kept_whatever_their_doc_id(spark):
     a, b, c, d = (" ".join(f"{name}{j}" for j in range(40)) for name in "abcd")
     rows = [(1, a), (7, a), (7, b), (None, c), (None, d), (None, a), (8, d + " more"), (9, None)]

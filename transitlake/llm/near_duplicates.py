@@ -23,7 +23,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -122,7 +122,7 @@ def _postings(sets: DataFrame, threshold: int) -> DataFrame:
 
 
 def _full_sets(documents: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
-    """(doc_id, shingles) of the chosen documents, as 64-bit numbers in ascending order."""
+    """(doc_id, shingles) of the chosen documents' texts that have any, as 64-bit numbers in ascending order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +134,7 @@ def _full_sets(documents: DataFrame, chosen: DataFrame, width: int) -> DataFrame
                     pa.array([raw[a:b] for a, b in zip(ends, ends[1:])], pa.binary())], names=["doc_id", "shingles"])
 
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(chosen), "doc_id", "left_semi")
-    return scratch_table(texts.mapInArrow(run, "doc_id long, shingles binary"), "sets")
+    return scratch_table(texts.mapInArrow(run, "doc_id long, shingles binary").where(F.length("shingles") > 0), "sets")
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -222,13 +222,26 @@ def _links(postings: DataFrame, sets: DataFrame, percent: int, threshold: int) -
     return scratch_table(rows.mapInArrow(run, "a long, b long").distinct(), "links")
 
 
+def _set_of_document(doc_id: Column) -> Column:
+    """A key that stands for the document itself, shorter than those of sets."""
+    return F.unhex(F.lpad(F.hex(doc_id), 16, "0"))
+
+
+def _repeats(summaries: DataFrame, equal: DataFrame) -> DataFrame:
+    """(a, b) for each doc_id of several rows and the documents that stand for its sets."""
+    several = scratch_table(summaries.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated")
+    own = summaries.select("doc_id", "set_key").join(broadcast_if_small(several), "doc_id", "left_semi")
+    return own.join(equal, "set_key").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct()
+
+
 def components(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents that are linked, directly or through others.
 
     Documents are linked when their sets of ``width``-word shingles have at least ``percent`` / 100 of
     their union in common.  Returns (doc_id, n_shingles, component_id, kept) for every row: the size of
-    the set, the smallest doc_id that can be reached, and whether that is the document itself.  A text
-    that is null or has no word is linked with nothing.  Rows that repeat a doc_id share a component.
+    the set, the smallest doc_id that can be reached, and whether that is the document itself.  Rows that
+    repeat a doc_id are one document and share a component, also when their texts differ.  Otherwise a text
+    that is null or has no word is linked with nothing.
     """
     threshold = match_threshold(percent)
     summaries = _summaries(documents, width)
@@ -236,8 +249,11 @@ def components(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = summaries.join(equal.withColumnRenamed("least", "doc_id"), ["doc_id", "set_key"], "left_semi")
     postings = _postings(sets.select("doc_id", "signature"), threshold)
     full = _full_sets(documents, postings.select("doc_id").distinct(), width)
-    groups = connected_components(_links(postings, full, percent, threshold))
+    groups = connected_components(_links(postings, full, percent, threshold).union(_repeats(summaries, equal)))
     reached = equal.join(groups, F.col("least") == F.col("node"), "left").select("set_key", F.coalesce("component", "least").alias("reached"))
+    # Rows without a word follow the other rows of their document.
+    reached = reached.union(groups.select(_set_of_document(F.col("node")), "component"))
     component = F.coalesce("reached", "doc_id")
-    return summaries.drop("signature").join(reached, "set_key", "left").select(
+    keyed = summaries.drop("signature").withColumn("set_key", F.coalesce("set_key", _set_of_document(F.col("doc_id"))))
+    return keyed.join(reached, "set_key", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
