@@ -207,6 +207,16 @@ def test_article_is_found_in_known_and_new_layouts(spark):
     assert all(got[i] == expected.format(i) for i in range(60)) and got[100] == expected.format(9) and got[101] == got[102] == ""
 
 
+def test_labeller_is_trained_on_whole_pages(spark, monkeypatch):
+    page = "<body><article>" + "<p>The bus stops here.</p>" * 150 + "<!--" + "-" * 100_000 + "--></article><footer>All rights</footer></body>"
+    seen = []
+    monkeypatch.setattr(html_text.BlockLabeller, "fit", lambda self, pages, labels: seen.extend(zip(map(len, pages), labels)))
+    table = spark.createDataFrame([(1, page), (2, page), (3, "<p>x</p>" * 20_001)], "page_id long, html string")
+    html_text.learn(table)
+    assert [n for n, labels in seen if n == len(labels) == 151 and labels[:150].all() and not labels[150]] == [151, 151]
+    assert len(seen) == 2 * (1 + html_text.LAYOUTS) and all(n >= 150 for n, _ in seen)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.components(none).isEmpty() and sharding.shard_documents(none).isEmpty()

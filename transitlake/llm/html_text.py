@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.words import text_bytes, word_hashes
+from transitlake.storage import scratch_table
 
 TRAINING_PAGES = 200  # pages that the model is trained on, at most
-TRAINING_BLOCKS = 100  # and first blocks of each layout
+TRAINING_BLOCKS = 20_000          # blocks of all of them together, at most
+TRAINING_CHARACTERS = 20_000_000  # and characters of their html
 LAYOUTS = 3           # layouts that each of them is set into
 PATHS, WORDS, OTHERS = 256, 64, 5
 HIDDEN = 12
@@ -294,13 +296,31 @@ def layouts(pages: list[list[Block]]) -> Iterator[tuple[list[Block], np.ndarray]
 
 
 def learn(pages: DataFrame) -> BlockLabeller:
-    """Train on TRAINING_PAGES pages at most, chosen by a hash of page_id."""
+    """Train on whole pages, TRAINING_PAGES at most, chosen by a hash of page_id.
+
+    Together they have at most TRAINING_BLOCKS blocks and TRAINING_CHARACTERS characters of html.  A page
+    that would go beyond is left out of the training, and those after it are still tried.
+    """
     chosen = pages.where("html is not null").select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
-    rows = pages.join(F.broadcast(chosen), "page_id").select("page_id", F.substring("html", 1, 100_000).alias("html")).collect()
-    sample = [b for r in sorted(rows, key=lambda r: (r.page_id, r.html or "")) if (b := blocks(r.html or ""))]
+
+    def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_blocks = pa.array([len(blocks(html)) for html in batch.column(1).to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), n_blocks], names=["page_id", "html", "n_blocks"])
+
+    rows = pages.where("html is not null").join(F.broadcast(chosen), "page_id").select(F.col("page_id").cast("long"), "html")
+    rows = scratch_table(rows.mapInArrow(sized, "page_id long, html string, n_blocks long"), "training_pages")
+    sizes = rows.groupBy("page_id").agg(F.sum("n_blocks").alias("blocks"), F.sum(F.length("html")).alias("characters"))
+    whole, n_blocks, n_characters = [], 0, 0
+    for r in sizes.orderBy(F.xxhash64("page_id"), "page_id").collect():
+        if n_blocks + r.blocks <= TRAINING_BLOCKS and n_characters + r.characters <= TRAINING_CHARACTERS:
+            whole.append(r.page_id)
+            n_blocks, n_characters = n_blocks + r.blocks, n_characters + r.characters
+    taken = rows.where(F.col("page_id").isin(whole)).select("page_id", "html").collect()
+    sample = [b for r in sorted(taken, key=lambda r: (r.page_id, r.html)) if (b := blocks(r.html))]
     model = BlockLabeller()
     if made := list(layouts(sample)):
-        model.fit([describe(page[:TRAINING_BLOCKS]) for page, _ in made], [labels[:TRAINING_BLOCKS] for _, labels in made])
+        model.fit([describe(page) for page, _ in made], [labels for _, labels in made])
     return model
 
 
