@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import bit_sliced, byte_bpe, html_text, language_id, language_model, multi_index, near_duplicates, packing, quality, sharding
+from transitlake.llm import (bit_sliced, byte_bpe, html_text, language_id, language_model, lexical_search, multi_index, near_duplicates,
+                             packing, quality, sharding, simhash)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -83,3 +84,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def encoding_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
     return byte_bpe.round_trip_digests(read(spark, folder, "documents"), rank_file())
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that each benchmark item's words rank highest."""
+    return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=10)
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints of 3-word shingles differ in at most 3 bits."""
+    return simhash.components(read(spark, folder, "documents"), width=3, distance=3)
