@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from transitlake.functions import lenient_int, parse_compact_timestamp, parse_dmy, snap_to_grid
+from transitlake.functions import lenient_int, parse_compact_timestamp, parse_dmy, snap_to_grid, vehicle_number
 from transitlake.operators import cleaning, positions, trips
 
 POSITION_ROWS = [
@@ -170,3 +170,16 @@ def test_packed_columns_bound_by_position(spark):
     raw = _raw_positions(spark).toDF("a", "b", "c")
     got = cleaning.clean_positions(raw, packed=None).first()
     assert (got.linha, got.veiculo, got.velocidade_kmh) == ("105", "30193", 63.6)
+
+
+def test_coordinates_take_plain_numbers_only(spark):
+    fractions = ["5d", "5f", "NaN", "5e1", "5 ", "", "0x1", "5L", "5.5", "5"]
+    raw = spark.createDataFrame([("105;;-19", f"{f};Infinity", None) for f in fractions], "c1 string, c2 string, c3 string")
+    got = cleaning.clean_positions(raw).collect()
+    assert [r.lat for r in got] == [None, None, None, -195.0, -19.5, -19.0, None, None, None, -19.5]
+    assert all(r.lon is None for r in got)
+
+
+def test_vehicle_text_must_be_all_digits(spark):
+    df = spark.createDataFrame([("30193",), ("30193\n",), (" 7",), ("",), (None,), ("007",)], "v string")
+    assert [r[0] for r in df.select(vehicle_number("v")).collect()] == [30193, None, None, None, None, 7]

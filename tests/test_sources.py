@@ -5,6 +5,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from transitlake.sources import responses, trip_files
 
@@ -92,5 +93,35 @@ def test_envelope_files_fail_without_success(spark, scratch_dir):
     _write(os.path.join(folder, "b.json"), _answer([]))
     assert [tuple(r) for r in responses.read_envelopes(spark, folder).collect()] == [(1, "a", "b", "c")]
     _write(os.path.join(folder, "c.json"), _answer([{"_id": 2}], success=False))
-    with pytest.raises(Exception, match="without success"):
+    with pytest.raises(Exception, match="success_not_true"):
         responses.read_envelopes(spark, folder).collect()
+
+
+def test_odd_answers(spark):
+    record = '{"_id": "2", "c1": 5, "c2": null}'
+    whole = '{"result": {"records": [%s]}, "success": true}'
+    bodies = {
+        "trailing text": whole % record + " x", "two objects": whole % record * 2, "two in a list": whole % record + ", {}",
+        "closed twice": whole % record + "]", "single quotes": "{'success': true}", "null": "null", "no text": "", "missing": None,
+        "text for true": (whole % record).replace("true", '"true"'), "number for true": (whole % record).replace("true", "1"),
+        "blanks around": f" \n{whole % record}\t", "element that is no record": whole % ("3, " + record), "no list": '{"success": true, "result": 5}',
+    }
+    rows = [(i, dt.datetime(2024, 12, 1, tzinfo=UTC), 200, body) for i, body in enumerate(bodies.values())]
+    df = spark.createDataFrame(rows, "response_id long, fetched_at timestamp, http_status int, body string")
+    checked = responses.parse_envelopes(df)
+    reasons = {list(bodies)[r.response_id]: r.reason for r in responses.rejections(checked).collect()}
+    assert reasons == dict.fromkeys(list(bodies)[:8], "invalid_json") | dict.fromkeys(list(bodies)[8:10], "success_not_true")
+    landed = sorted((list(bodies)[r.response_id], r.record_id or 0, r.c1) for r in responses.land_records(checked).collect())
+    assert landed == [("blanks around", 2, "5"), ("element that is no record", 0, None), ("element that is no record", 2, "5")]
+
+
+def test_long_answers_land_whole(spark, scratch_dir):
+    # Longer than 16 MB, the most that Spark's variant type holds, with a long text in one record.
+    long = spark.range(1).select(F.concat(
+        F.lit('{"success": true, "result": {"records": [{"_id": 0, "c1": "'), F.repeat(F.lit("x"), 21_000_000), F.lit('"}'),
+        F.repeat(F.lit(', {"_id": 7, "c1": "105;20241201100000;-19"}'), 100_000), F.lit("]}}")).alias("value"))
+    folder = os.path.join(scratch_dir, "long_answers")
+    long.write.text(folder)
+    landed = responses.read_envelopes(spark, os.path.join(folder, "*.txt"))
+    assert [tuple(r) for r in landed.groupBy("record_id").agg(F.count("*"), F.max(F.length("c1"))).orderBy("record_id").collect()] == [
+        (0, 1, 21_000_000), (7, 100_000, 22)]

@@ -12,8 +12,10 @@ from transitlake.functions.expressions import (
     parse_compact_timestamp,
     parse_dmy,
     parse_dmy_hm,
+    plain_number,
     snap_to_grid,
     strict_clock,
+    vehicle_number,
     wall_seconds,
 )
 
@@ -29,7 +31,9 @@ __all__ = [
     "parse_compact_timestamp",
     "parse_dmy",
     "parse_dmy_hm",
+    "plain_number",
     "snap_to_grid",
     "strict_clock",
+    "vehicle_number",
     "wall_seconds",
 ]

@@ -51,6 +51,15 @@ def lenient_int(c: Column | str) -> Column:
     return F.coalesce(c.try_cast("int"), F.regexp_replace(c, _LENIENT_INT, "$10$2").try_cast("int"))
 
 
+def plain_number(c: Column | str) -> Column:
+    """Text to DOUBLE if it is a decimal number, with or without an exponent, else NULL.
+
+    A cast alone also takes type suffixes, hexadecimal numbers and names such as ``5d``, ``0x1p3`` and ``NaN``.
+    """
+    c = _col(c)
+    return F.when(~c.rlike("[A-DF-Za-df-z]"), c.try_cast("double"))
+
+
 def parse_compact_timestamp(c: Column | str) -> Column:
     """``yyyyMMddHHmmss`` wall-clock text to TIMESTAMP_NTZ; NULL unless exactly 14 digits of a real instant."""
     c = _col(c)
@@ -145,6 +154,12 @@ def haversine_m(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_M) -> Colum
     return F.lit(2.0 * radius) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
+def vehicle_number(c: Column | str) -> Column:
+    """Vehicle text as the integer that it spells, NULL unless all of it is digits."""
+    c = _col(c)
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("long"))
+
+
 def normal_line_code(c: Column | str) -> Column:
     """Canonical spelling of a line code: trimmed, upper case, leading zeros removed (``'000'`` is ``'0'``)."""
     t = F.upper(F.trim(_col(c)))

@@ -331,23 +331,23 @@ def schema_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.schema_report(raw_trips(spark, root))
 
 
+# Tables of each flow in the order in which they are made.
+FLOWS = {
+    "positions": ("position_records", "clean_positions", "density_grid_hourly", "active_vehicles_daily"),
+    "trips": ("trip_log_raw", "clean_trips", "hourly_line_demand", "line_totals"),
+}
+
+
 def layer_reconcile(spark: SparkSession, root: str) -> DataFrame:
-    pos_raw = raw_positions(spark, root)
-    pos_clean = cleaning.clean_positions(pos_raw)
-    trip_raw = raw_trips(spark, root)
-    trip_clean = cleaning.clean_trips(trip_raw)
-    return quality.layer_counts(
-        [
-            ("positions", 1, "position_records", pos_raw),
-            ("positions", 2, "clean_positions", pos_clean),
-            ("positions", 3, "density_grid_hourly", positions.density_grid(pos_clean)),
-            ("positions", 4, "active_vehicles_daily", positions.active_vehicles(pos_clean)),
-            ("trips", 1, "trip_log_raw", trip_raw),
-            ("trips", 2, "clean_trips", trip_clean),
-            ("trips", 3, "hourly_line_demand", trips.hourly_demand(trip_clean)),
-            ("trips", 4, "line_totals", trips.line_totals(trip_clean)),
-        ]
-    )
+    """Rows of every layer and the change from the layer before.
+
+    Derived layers are the stored tables of the last refresh, whose rows were counted when they were
+    committed; a refresh that is missing, stopped or older than its inputs is finished first.
+    """
+    rows = {r.table_name: r.row_count for r in resume_refresh(spark, root).collect()}
+    rows |= {"position_records": raw_positions(spark, root).count(), "trip_log_raw": raw_trips(spark, root).count()}
+    counts = [(flow, step, table, rows[table]) for flow, tables in FLOWS.items() for step, table in enumerate(tables, 1)]
+    return quality.layer_changes(spark.createDataFrame(counts, "flow string, step int, table_name string, row_count long"))
 
 
 # ---------------------------------------------------------- approximate --

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.functions import lenient_int, parse_compact_timestamp, parse_dmy, parse_dmy_hm
+from transitlake.functions import lenient_int, parse_compact_timestamp, parse_dmy, parse_dmy_hm, plain_number
 from transitlake.schemas import (
     PACKED_COLUMNS,
     POSITION_LAYOUT,
@@ -41,7 +41,7 @@ def join_coordinate(whole: Column, fraction: Column) -> Column:
     Joining as text keeps the sign and the leading zeros of the fraction; a
     missing part is skipped (``-19`` alone gives -19.0), both missing give NULL.
     """
-    return F.concat_ws(".", whole, fraction).try_cast("double")
+    return plain_number(F.concat_ws(".", whole, fraction))
 
 
 def normalize_speed(raw: Column, limit: int = SPEED_LIMIT_KMH, tenths_limit: int = SPEED_TENTHS_LIMIT,

@@ -5,21 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlake.functions import normal_line_code
+from transitlake.functions import normal_line_code, vehicle_number
 from transitlake.operators.graph import connected_components
 
 
-def gps_vehicle_number():
-    """Position-feed vehicle text as the integer it spells (all digits only), else NULL."""
-    v = F.col("veiculo")
-    return F.when(v.rlike(r"^[0-9]+$"), v.try_cast("long"))
-
-
 def gps_fleet(clean_pos: DataFrame) -> DataFrame:
     """Distinct (dia, linha, vehicle number) seen on the position feed."""
     return (
         clean_pos.where(F.col("timestamp").isNotNull() & F.col("linha").isNotNull())
-        .select(F.to_date("timestamp").alias("dia"), "linha", gps_vehicle_number().alias("v"))
+        .select(F.to_date("timestamp").alias("dia"), "linha", vehicle_number("veiculo").alias("v"))
         .where(F.col("v").isNotNull())
         .distinct()
     )
