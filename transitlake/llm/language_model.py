@@ -20,12 +20,13 @@ from __future__ import annotations
 import io
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm.vectors import packed
@@ -37,6 +38,7 @@ DISCOUNTED = 5      # counts above this are not discounted
 FREQUENT = 1000     # contexts before more than one token in this many, so fewer than this number of contexts
 ORDER = 3           # words in the longest sequences counted
 END = np.uint64(1)  # stands for the end token among word hashes
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TOTALS = -1        # chunk number of rows with sums over a partition
 
 Arrays = dict[str, np.ndarray]
@@ -123,7 +125,20 @@ def _chunks(documents: DataFrame, held_out: Column) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (table.mapInArrow(run, "chunk long, data binary").write.bucketBy(buckets, "chunk")
      .option("path", f"{ensure_checkpoint_dir(spark)}/{name}").saveAsTable(name, format="parquet"))
-    return spark.table(name)
+    chunks = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name, which was needed for the buckets; the files stay
+    return chunks
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let the files of every shuffle go as soon as the query that needed them has ended."""
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
 
 
 def _slices(hashes: np.ndarray, partitions: int) -> np.ndarray:
@@ -358,7 +373,8 @@ def score(documents: DataFrame, held_out: Column, order: int = ORDER) -> DataFra
                              "data": pa.array([d for _, d in asked], pa.binary())})
 
         asked = _with_answers(chunks, answers, sequence_requests, "part int, chunk long, data binary")
-        found = _exchange(asked, _count_sequences(kept), _kind(longer))
+        with _shuffles_freed(documents.sparkSession):
+            found = _exchange(asked, _count_sequences(kept), _kind(longer))
         orders.append(Order(_totals(found)))
         answers, kept = answers.union(found), orders[-1].kept
 
