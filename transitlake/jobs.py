@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.operators import approx, cleaning, combined, models, planning, positions, quality, tracks, trips
+from transitlake.operators import approx, cleaning, combined, models, planning, positions, quality, tracks, trips, visits
 from transitlake.plans import refresh as refresh_plan
 from transitlake.plans import regrid
 from transitlake.sources import inputs, responses
@@ -319,8 +319,57 @@ def line_corridor_overlap(spark: SparkSession, root: str) -> DataFrame:
     return planning.corridor_overlap(clean_position_frame(spark, root, keep=("snapshot_id", "record_id")))
 
 
+# ----------------------------------------------------------- pilot fleet --
+
+def pilot_trip_frame(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.dedupe_trips(cleaning.clean_trips(inputs.pilot_trip_log(spark, root)))
+
+
+def pilot_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of the pilot fleet to the stops of its lines with their tracks, stored."""
+    clean = cleaning.clean_positions(inputs.pilot_positions(spark, root))
+    return _written(spark, visits.stop_visits(clean, inputs.line_routes(spark, root)), root, "stop_visits")
+
+
+def stop_visits(spark: SparkSession, root: str) -> DataFrame:
+    return pilot_visits(spark, root).drop("trajeto")
+
+
+def trip_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and runs with their confirmation; all runs, and what is unconfirmed, are stored."""
+    runs = _written(spark, visits.line_runs(pilot_visits(spark, root), inputs.line_routes(spark, root)), root, "line_runs")
+    audit = _written(spark, visits.trip_audit(runs, pilot_trip_frame(spark, root)), root, "trip_audit")
+    _written(spark, audit.where(~F.col("confere")), root, "trip_audit_unconfirmed")
+    return audit
+
+
+def stop_travel_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return visits.travel_matrix(pilot_visits(spark, root))
+
+
+def vehicle_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Store which vehicle should run which trip; vehicles needed per line and day."""
+    return planning.block_totals(_written(spark, planning.vehicle_blocks(pilot_trip_frame(spark, root)), root, "vehicle_blocks"))
+
+
+def demand_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return planning.demand_shifts(pilot_trip_frame(spark, root))
+
+
 # ---------------------------------------------------------------- quality --
 
+def feed_quality_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily measures of the position feed with their usual range, stored; alerts are stored apart too."""
+    measures = _written(spark, quality.with_alerts(quality.feed_measures(raw_positions(spark, root))), root, "feed_measures")
+    _written(spark, measures.where("alerta"), root, "feed_alerts")
+    return measures
+
+
+def monthly_operations_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly report per line, stored."""
+    return _written(spark, trips.monthly_operations(deduped_trip_frame(spark, root)), root, "monthly_operations_report")
+
+
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.null_profile(clean_position_frame(spark, root), "clean_positions").unionByName(
         quality.null_profile(clean_trip_frame(spark, root), "clean_trips")

@@ -91,3 +91,22 @@ shares AS (SELECT *, n / sum(n) OVER (PARTITION BY forma) AS parte FROM cells)
 SELECT a.forma AS linha_a, b.forma AS linha_b, count(*) AS celulas, least(1.0, sum(least(a.parte, b.parte))) AS sobreposicao
 FROM shares a JOIN shares b ON a.grid_lat = b.grid_lat AND a.grid_lon = b.grid_lon AND a.forma < b.forma GROUP BY 1, 2
 """
+
+# Vehicles needed at an end of the line are the most departures there, at any time, that no arrival came before.
+VEHICLE_BLOCKS_SQL = _TRIPS.replace("trip_log_raw", "pilot_trip_log") + f""", ran AS (
+  SELECT linha, dia, pc, date_diff('minute', TIME '00:00', CAST(saida AS TIME)) AS a,
+         date_diff('minute', TIME '00:00', CAST(chegada AS TIME)) AS b
+  FROM trips WHERE linha IS NOT NULL AND dia IS NOT NULL AND pc IN (1, 2) AND saida <> chegada
+    AND regexp_full_match(saida, {_CLOCK}) AND regexp_full_match(chegada, {_CLOCK})
+), moves AS (
+  SELECT linha, dia, pc AS ponta, a AS minuto, 1 AS falta FROM ran
+  UNION ALL SELECT linha, dia, 3 - pc, CASE WHEN b < a THEN b + 1440 ELSE b END, -1 FROM ran
+), missing AS (
+  SELECT linha, dia, ponta, sum(falta) OVER (PARTITION BY linha, dia, ponta ORDER BY minuto) AS n FROM moves
+), needed AS (
+  SELECT linha, dia, greatest(0, max(n) FILTER (ponta = 1)) AS inicio_a, greatest(0, max(n) FILTER (ponta = 2)) AS inicio_b
+  FROM missing GROUP BY linha, dia
+)
+SELECT linha, dia, viagens, CAST(inicio_a + inicio_b AS BIGINT) AS veiculos, CAST(inicio_a AS BIGINT) AS inicio_a, CAST(inicio_b AS BIGINT) AS inicio_b
+FROM needed JOIN (SELECT linha, dia, count(*) AS viagens FROM ran GROUP BY linha, dia) USING (linha, dia)
+"""

@@ -290,3 +290,24 @@ def trip_period_mismatch(clean: DataFrame, periods: DataFrame, year: int = 2024)
         .groupBy("period", month_start("viagem").alias("mes"))
         .agg(F.count(F.lit(1)).alias("linhas"))
     )
+
+
+def monthly_operations(trips: DataFrame) -> DataFrame:
+    """Distance, passengers per kilometre, speed and distance between breakdowns per month and line.
+
+    Each ratio divides the sums over the trips that state what it needs, so gaps in the log don't lower it.
+    """
+    start, end = clock_minutes("saida"), clock_minutes("chegada")
+    minutes = F.when(end > start, end - start).when(end < start, end - start + 1440)
+    known = F.col("total_usuarios") >= 0
+    km = F.col("extensao").cast("long")
+    sums = trips.where(F.col("viagem").isNotNull() & F.col("linha").isNotNull() & (F.col("extensao") > 0)).groupBy(
+        month_start("viagem").alias("mes"), "linha"
+    ).agg(
+        F.count("*").alias("viagens"), (F.sum(km) / 1000).alias("km"), F.sum(F.when(known, F.col("total_usuarios"))).alias("usuarios"),
+        (F.sum(F.when(known, km)) / 1000).alias("km_usuarios"), (F.sum(F.when(minutes.isNotNull(), km)) / 1000).alias("km_horas"),
+        F.sum(minutes).alias("minutos"), F.count_if(F.col("falha_mecanica") == "S").alias("falhas"))
+    return sums.select(
+        "mes", "linha", "viagens", "km", "usuarios", (F.col("usuarios") / F.col("km_usuarios")).alias("usuarios_km"),
+        (F.col("km_horas") / (F.col("minutos") / 60)).alias("velocidade_kmh"),
+        F.when(F.col("falhas") > 0, F.col("km") / F.col("falhas")).alias("km_por_falha"))

@@ -213,3 +213,15 @@ r AS (
 SELECT period, reason, CAST(count(*) AS BIGINT) AS linhas FROM r WHERE reason IS NOT NULL GROUP BY 1, 2
 """
 
+
+MONTHLY_OPERATIONS_SQL = _WITH + """, k AS (
+  SELECT *, total_usuarios >= 0 AS known, CASE WHEN regexp_full_match(saida, '([01][0-9]|2[0-3]):[0-5][0-9]')
+           AND regexp_full_match(chegada, '([01][0-9]|2[0-3]):[0-5][0-9]') AND saida <> chegada
+         THEN (date_diff('minute', CAST(saida AS TIME), CAST(chegada AS TIME)) + 1440) % 1440 END AS minutos
+  FROM dkeyed WHERE mes IS NOT NULL AND linha IS NOT NULL AND extensao > 0)
+SELECT mes, linha, count(*) AS viagens, sum(extensao) / 1000 AS km, CAST(sum(total_usuarios) FILTER (known) AS BIGINT) AS usuarios,
+       sum(total_usuarios) FILTER (known) / (sum(extensao) FILTER (known) / 1000) AS usuarios_km,
+       (sum(extensao) FILTER (minutos IS NOT NULL) / 1000) / (sum(minutos) / 60) AS velocidade_kmh,
+       (sum(extensao) / 1000) / nullif(count(*) FILTER (falha_mecanica = 'S'), 0) AS km_por_falha
+FROM k GROUP BY mes, linha
+"""

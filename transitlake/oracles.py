@@ -9,7 +9,9 @@ from __future__ import annotations
 from transitlake.operators import combined_sql as c
 from transitlake.operators import planning_sql as n
 from transitlake.operators import positions_sql as p
+from transitlake.operators import quality_sql as q
 from transitlake.operators import trips_sql as t
+from transitlake.operators import visits_sql as v
 from transitlake.sources import responses_sql as r
 
 
@@ -72,6 +74,12 @@ def oracle_queries() -> dict[str, str]:
         "vehicle_day_track_export": n.DAY_TRACKS_SQL,
         "passenger_density_grid": n.PASSENGER_GRID_SQL,
         "line_corridor_overlap": n.CORRIDOR_OVERLAP_SQL,
+        "vehicle_blocks": n.VEHICLE_BLOCKS_SQL,
+        "monthly_operations_report": t.MONTHLY_OPERATIONS_SQL,
+        "feed_quality_alerts": q.FEED_QUALITY_ALERTS_SQL,
+        "stop_visits": v.STOP_VISITS_SQL,
+        "trip_audit": v.TRIP_AUDIT_SQL,
+        "stop_travel_matrix": v.STOP_TRAVEL_MATRIX_SQL,
         "layer_reconcile": c.LAYER_RECONCILE_SQL,
         "null_profile": c.NULL_PROFILE_SQL,
         "schema_report": c.SCHEMA_REPORT_SQL,

@@ -8,6 +8,9 @@ POSITION_RECORDS = "position_records"
 POSITION_RESPONSES = "position_responses"
 TRIP_LOG_RAW = "trip_log_raw"
 TRIP_PERIODS = "trip_periods"
+PILOT_POSITIONS = "pilot_positions"
+PILOT_TRIP_LOG = "pilot_trip_log"
+LINE_ROUTES = "line_routes"
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,3 +32,15 @@ def trip_log_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_periods(spark: SparkSession, root: str) -> DataFrame:
     return read_input(spark, root, TRIP_PERIODS)
+
+
+def pilot_positions(spark: SparkSession, root: str) -> DataFrame:
+    return read_input(spark, root, PILOT_POSITIONS)
+
+
+def pilot_trip_log(spark: SparkSession, root: str) -> DataFrame:
+    return read_input(spark, root, PILOT_TRIP_LOG)
+
+
+def line_routes(spark: SparkSession, root: str) -> DataFrame:
+    return read_input(spark, root, LINE_ROUTES)

@@ -8,7 +8,8 @@ import os
 
 import pandas as pd
 
-RAW_TABLES = ("position_records", "position_responses", "trip_log_raw", "trip_periods")
+RAW_TABLES = ("position_records", "position_responses", "trip_log_raw", "trip_periods", "pilot_positions", "pilot_trip_log",
+              "line_routes")
 
 
 def duckdb_result(sql: str, root: str) -> pd.DataFrame:
