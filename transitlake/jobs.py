@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.operators import approx, cleaning, combined, models, planning, positions, quality, tracks, trips, visits
+from transitlake.operators import approx, arrivals, cleaning, combined, models, planning, positions, quality, tracks, trips, visits
 from transitlake.plans import refresh as refresh_plan
 from transitlake.plans import regrid
 from transitlake.sources import inputs, responses
-from transitlake.storage import ensure_checkpoint_dir, read_table, workspace, write_table
+from transitlake.storage import ensure_checkpoint_dir, read_table, scratch_table, workspace, write_table
 
 # Hour shown by the single-hour map view.
 MAP_HOUR = "2024-12-10 08:00:00"
@@ -343,6 +343,19 @@ def trip_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit
 
 
+# Runs from this day on are forecast; those before are learned from.
+FORECAST_FROM = "2024-12-13"
+
+
+def arrival_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast arrivals of the latest runs at the stops ahead; the mean errors are stored apart."""
+    stored = pilot_visits(spark, root)
+    pairs = scratch_table(arrivals.stop_pairs(stored, visits.line_runs(stored, inputs.line_routes(spark, root))), "stop-pairs")
+    forecasts = _written(spark, arrivals.forecast_arrivals(pairs, FORECAST_FROM), root, "arrival_forecast")
+    _written(spark, arrivals.forecast_errors(forecasts), root, "arrival_forecast_errors")
+    return forecasts.drop("simples")
+
+
 def stop_travel_matrix(spark: SparkSession, root: str) -> DataFrame:
     return visits.travel_matrix(pilot_visits(spark, root))
 
