@@ -138,7 +138,8 @@ def dedupe_trips(clean: DataFrame) -> DataFrame:
 
 def dedupe_positions(raw: DataFrame) -> DataFrame:
     """One row per (snapshot_id, record_id): repeats from overlapping pages of one snapshot are identical."""
-    return raw.dropDuplicates(["snapshot_id", "record_id"])
+    """One row per record of a snapshot: repeats from overlapping pages are identical in all columns."""
+    return raw.distinct()
 
 
 def trip_columns_present(df: DataFrame) -> list[str]:
