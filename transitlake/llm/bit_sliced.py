@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from transitlake.llm.vectors import pack_blocks, packed, search_blocks, usable_vectors
+from transitlake.llm.vectors import pack_blocks, pack_queries, packed, search_blocks, usable_vectors
 
 BLOCK_ROWS = 1 << 16
 CHUNK_QUERIES = 128
@@ -112,5 +112,5 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 20, steps: int = 64)
     """
     vectors = usable_vectors(embeddings)
     blocks = pack_blocks(vectors, BLOCK_ROWS, lambda ids, v: _slice_block(ids, _quantise(v, steps)), "block")
-    queries = pack_blocks(vectors.where(is_query), CHUNK_QUERIES, lambda ids, v: packed(ids=ids, values=_quantise(v, steps)), "chunk")
+    queries = pack_queries(vectors.where(is_query), blocks, CHUNK_QUERIES, lambda ids, v: packed(ids=ids, values=_quantise(v, steps)))
     return search_blocks(blocks, queries, _search(k), k, "long")

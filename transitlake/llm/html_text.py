@@ -66,20 +66,52 @@ _AFTER = ["section comments", "div comments", "div comment", "ol comments", "div
 Block = tuple[str, str, int]  # text, path, characters that are links
 
 
-def _close(stack: list[tuple[str, str]], names: set[str], within: set[str]) -> None:
-    """End the innermost open element of these names, unless one of ``within`` lies between."""
-    for i in range(len(stack) - 1, -1, -1):
-        if stack[i][0] in names:
-            del stack[i:]
-            return
-        if stack[i][0] in within:
-            return
+# Names that tell what lies outside an article.
+_OTHER = {"nav", "aside", "footer", "form", "button", *(n for role in (*_BEFORE, *_INSIDE, *_AFTER) for n in role.split()[1:])}
+_NUMBERS = {name: PATHS + i for i, name in enumerate([*(f"<{tag}" for tag in sorted(_BLOCKS)), *sorted(_OTHER)])}
+
+
+class _Open:
+    """Elements that are open at a place of a page.
+
+    An element's path names the elements around it with their classes.  A name that adds nothing to what
+    the path tells is left out, so a path stays short however deep elements are nested.
+    """
+
+    def __init__(self) -> None:
+        self.elements: list[tuple[str, str, int]] = []  # name, path, what the path tells as a set of bits
+        self.places: dict[str, list[int]] = {}
+
+    def _innermost(self, names: set[str]) -> int:
+        return max((self.places[n][-1] for n in names if self.places.get(n)), default=-1)
+
+    def close(self, names: set[str], within: set[str]) -> None:
+        """End the innermost open element of these names, unless one of ``within`` lies between."""
+        place = self._innermost(names)
+        if place >= 0 and place >= self._innermost(within):
+            while len(self.elements) > place:
+                self.places[self.elements.pop()[0]].pop()
+
+    def begin(self, tag: str, names: list[str]) -> None:
+        path, told = self.elements[-1][1:] if self.elements else ("", 0)
+        added = []
+        for name, key in ((tag, f"<{tag}"), *((n, n) for n in names)):
+            bit = 1 << (_NUMBERS[key] if key in _NUMBERS else crc32(name.encode()) % PATHS)
+            added.append("" if told & bit else name)
+            told |= bit
+        if any(added):
+            path = f"{path}/{added[0]} {' '.join(filter(None, added[1:]))}"
+        self.places.setdefault(tag, []).append(len(self.elements))
+        self.elements.append((tag, path, told))
+
+    def path(self) -> str:
+        return f"{self.elements[-1][1]}/{self.elements[-1][0]} " if self.elements else ""
 
 
 def blocks(html: str) -> list[Block]:
     """Non-empty text blocks of a page in order; white space within a block is one space."""
     found: list[Block] = []
-    stack: list[tuple[str, str]] = []
+    around = _Open()
     pieces: list[str] = []
     links = at = 0
     in_link = False
@@ -88,7 +120,7 @@ def blocks(html: str) -> list[Block]:
         nonlocal links
         text = " ".join("".join(pieces).split())
         if text:
-            found.append((text, stack[-1][1] if stack else "", links))
+            found.append((text, around.path(), links))
         pieces.clear()
         links = 0
 
@@ -119,14 +151,13 @@ def blocks(html: str) -> list[Block]:
         elif name in _BLOCKS:
             end_block()
             if closing:
-                _close(stack, {name}, {"table", "td", "th"} - {name} if name not in ("table", "tr", "tbody", "div", "body", "html") else set())
+                around.close({name}, {"table", "td", "th"} - {name} if name not in ("table", "tr", "tbody", "div", "body", "html") else set())
                 continue
             if name != "label":
-                _close(stack, {"p"}, {"table", "td", "li", "div", "button"})
-            _close(stack, _ENDS.get(name, set()), {"ul", "ol", "dl", "table", "select"})
+                around.close({"p"}, {"table", "td", "li", "div", "button"})
+            around.close(_ENDS.get(name, set()), {"ul", "ol", "dl", "table", "select"})
             if name != "hr":
-                names = " ".join(_PART.findall(" ".join("".join(m) for m in _NAMES.findall(attributes)).lower())) if attributes else ""
-                stack.append((name, f"{stack[-1][1] if stack else ''}/{name} {names}"))
+                around.begin(name, _PART.findall(" ".join("".join(m) for m in _NAMES.findall(attributes)).lower()) if attributes else [])
     end_block()
     return found
 
@@ -261,8 +292,7 @@ def _marked(path: str) -> bool:
     """Whether semantic tags put a block into the article."""
     tags = [part.split(" ")[0] for part in path.split("/")]
     names = set(path.replace("/", " ").split())
-    other = {n for role in (*_BEFORE, *_INSIDE, *_AFTER) for n in role.split()[1:]}
-    return bool({"article", "main"} & set(tags)) and not ({"nav", "aside", "footer", "form", "button", *other} & names)
+    return bool({"article", "main"} & set(tags)) and not (_OTHER & names)
 
 
 def layouts(pages: list[list[Block]]) -> Iterator[tuple[list[Block], np.ndarray]]:

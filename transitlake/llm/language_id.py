@@ -20,12 +20,12 @@ from pyspark.sql.window import Window
 
 from transitlake.storage import scratch_table
 
-SAMPLE_DOCUMENTS = 1000  # labelled documents that a language's dictionary is taken from, at most
-SAMPLE_CHARACTERS = 400  # characters taken from each, from its middle
-BLOCK = 2048             # characters compressed at a time
-FILLER = " " * 64        # ends every block; without something to compress, Zstandard stores short texts as they are
+SAMPLE_DOCUMENTS = 500  # labelled documents that a language's dictionary is chosen from, at most
+SAMPLE_CHARACTERS = 400_000  # characters of all texts in it together, at most
+BLOCK = 2048            # characters compressed at a time
+FILLER = " " * 64       # ends every block; without something to compress, Zstandard stores short texts as they are
 LEVEL = 5
-NARROW = 0.002           # a runner-up larger by less than this share of the smallest total rejects
+NARROW = 0.002          # a runner-up larger by less than this share of the smallest total rejects
 UNDETERMINED = "und"
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -40,20 +40,26 @@ def learn(labelled: DataFrame) -> dict[str, bytes]:
     """Dictionary of each language from rows of (doc_id, text, lang); rows without text or language don't count.
 
     The sample is bounded by SAMPLE_DOCUMENTS and SAMPLE_CHARACTERS for each language and chosen by a
-    hash of doc_id, so it is the same on every run.  Counts per range of hashes tell which ranges hold
+    hash of doc_id, so it is the same on every run.  Texts are taken whole: one that would go beyond the
+    bound is left out, and those after it are still tried.  Counts per range of hashes tell which ranges hold
     the sample, so that only the documents of those are put in order, however many a language has.
     """
     usable = labelled.where("lang is not null and text is not null")
-    ranged = scratch_table(usable.select("doc_id", "lang", F.shiftright(F.xxhash64("doc_id"), 54).alias("range")), "labelled")
+    ranged = scratch_table(usable.select("doc_id", "lang", F.length("text").alias("size"),
+                                         F.shiftright(F.xxhash64("doc_id"), 54).alias("range")), "labelled")
     earlier = Window.partitionBy("lang").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     needed = ranged.groupBy("lang", "range").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
     needed = needed.where(F.col("before") < SAMPLE_DOCUMENTS).select("lang", "range")  # 1024 for each language at most
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = ranged.join(F.broadcast(needed), ["lang", "range"]).withColumn("n", F.row_number().over(order)).where(
         F.col("n") <= SAMPLE_DOCUMENTS)
-    middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - SAMPLE_CHARACTERS // 2)
-    rows = usable.join(F.broadcast(chosen.select("doc_id", "lang", "n")), ["doc_id", "lang"]).select(
-        "lang", "n", F.substring("text", middle, F.lit(SAMPLE_CHARACTERS)).alias("text")).collect()
+    taken, room = [], {}
+    for row in chosen.select("lang", "n", "doc_id", "size").orderBy("lang", "n").collect():
+        if row.size <= room.setdefault(row.lang, SAMPLE_CHARACTERS):
+            room[row.lang] -= row.size
+            taken.append((row.lang, row.n, row.doc_id))
+    wanted = labelled.sparkSession.createDataFrame(taken, chosen.select("lang", "n", "doc_id").schema)
+    rows = usable.join(F.broadcast(wanted), ["doc_id", "lang"]).select("lang", "n", "text").collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.n, r.text)):
         samples.setdefault(row.lang, []).append(plain(row.text))
@@ -87,7 +93,7 @@ def identify(documents: DataFrame, dictionaries: dict[str, bytes], *keep: str |
             found, scores, accepted = [], [], []
             for value in batch.column(batch.num_columns - 1):
                 text = plain(value.as_py() or "")
-                if not text or not compressors:
+                if not compressors or not any(map(str.isalpha, text)):
                     found.append(UNDETERMINED), scores.append(0.0), accepted.append(False)
                     continue
                 total = sizes(text, compressors)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from transitlake.llm.vectors import matrix, pack_blocks, packed, search_blocks, usable_vectors
+from transitlake.llm.vectors import matrix, pack_blocks, pack_queries, packed, search_blocks, usable_vectors
 from transitlake.storage import scratch_table
 
 FIT_VECTORS = 10_000   # vectors that the rotations are learned from, at most
@@ -50,6 +50,11 @@ def encode(vectors: np.ndarray, rotations: np.ndarray) -> np.ndarray:
     return np.packbits(vectors @ rotations > 0, axis=1)
 
 
+def _words(codes: np.ndarray) -> np.ndarray:
+    """Codes as rows of 64-bit words, the last one filled up with zeros."""
+    return np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8))).view(np.uint64)
+
+
 def _distances(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
     return np.bitwise_count(codes ^ code).sum(axis=1, dtype=np.int64)
 
@@ -95,8 +100,7 @@ def _search(k: int, radius: int):
         with np.load(io.BytesIO(block)) as own, np.load(io.BytesIO(chunk)) as asked:
             ids, codes, vectors = own["ids"], own["codes"], own["vectors"]
             query_ids, query_codes, queries = asked["ids"], asked["codes"], asked["vectors"]
-        words = codes.view(np.uint64)
-        query_words = query_codes.view(np.uint64)
+        words, query_words = _words(codes), _words(query_codes)
         for i, rows in enumerate(_probe(codes, query_codes, radius)):
             rows = rows[np.bitwise_count(words[rows] ^ query_words[i]).sum(axis=1, dtype=np.int64) <= radius]
             rows = rows[ids[rows] != query_ids[i]]
@@ -151,10 +155,10 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     pack = lambda ids, v: packed(ids=ids, codes=encode(v, rotations), vectors=v)
     blocks = pack_blocks(vectors, BLOCK_ROWS, pack, "block")
     queries = vectors.where(is_query)
-    found = scratch_table(search_blocks(blocks, pack_blocks(queries, CHUNK_QUERIES, pack, "chunk"), _search(k, radius), k, "double"), "found")
+    found = scratch_table(search_blocks(blocks, pack_queries(queries, blocks, CHUNK_QUERIES, pack), _search(k, radius), k, "double"), "found")
     full = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("vec_id"))
     short = scratch_table(queries.join(full, "vec_id", "left_anti"), "short")
     if short.isEmpty():
         return found
-    again = search_blocks(blocks, pack_blocks(short, CHUNK_QUERIES, pack, "chunk"), _search(k, rotations.shape[1]), k, "double")
+    again = search_blocks(blocks, pack_queries(short, blocks, CHUNK_QUERIES, pack), _search(k, rotations.shape[1]), k, "double")
     return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(again)

@@ -13,12 +13,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from transitlake.storage import scratch_table
 
+MOST_QUERIES = 1 << 13  # queries in a group
+
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """(vec_id, vector) without null vectors, null or non-finite components, and odd lengths.
@@ -59,6 +61,16 @@ def pack_blocks(vectors: DataFrame, rows: int, pack: Callable[[np.ndarray, np.nd
     return scratch_table(vectors.select(block, "vec_id", "vector").groupBy(name).applyInArrow(run, f"{name} int, data binary"), name)
 
 
+def pack_queries(queries: DataFrame, blocks: DataFrame, least: int, pack: Callable[[np.ndarray, np.ndarray], bytes]) -> DataFrame:
+    """(chunk, data): queries in as few groups as keep all tasks busy, since each group needs a copy of all blocks."""
+    groups = -(-_tasks(queries.sparkSession) // max(1, blocks.count()))
+    return pack_blocks(queries, min(MOST_QUERIES, max(least, -(-queries.count() // groups))), pack, "chunk")
+
+
+def _tasks(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+
+
 def search_blocks(blocks: DataFrame, queries: DataFrame, search: Callable[[bytes, bytes], Iterator[tuple[np.ndarray, ...]]],
                   k: int, score: str) -> DataFrame:
     """The k best vectors of every query: (query_id, rank, vec_id, score), ties to the smaller vec_id.
@@ -66,8 +78,7 @@ def search_blocks(blocks: DataFrame, queries: DataFrame, search: Callable[[bytes
     ``blocks`` has columns block and data, ``queries`` has chunk and data.  ``search(block, chunk)``
     yields (query ids, vector ids, scores) of at least the k best in that block.
     """
-    spark = blocks.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    tasks = _tasks(blocks.sparkSession)
     numbers = {name: [r[0] for r in table.select(name).collect()] for name, table in (("block", blocks), ("chunk", queries))}
 
     def every(name: str) -> Column:
