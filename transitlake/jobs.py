@@ -2,7 +2,7 @@
 
 A job reads ``<root>/<table>.parquet`` inputs, runs the operators, writes its
 table where its purpose is to maintain one (under ``storage.workspace``), and
-returns the result as a DataFrame.  Nothing is collected to the Spark driver.
+returns the result as a DataFrame.  Only counts and small fixed tables reach the Spark driver.
 """
 
 from __future__ import annotations
