@@ -416,7 +416,7 @@ def score(documents: DataFrame, held_out: Column, order: int = ORDER) -> DataFra
     learned and scored as often as they occur; without training texts all words are unknown.
     """
     chunks = _chunks(documents, held_out)
-    partitions = 2 * max(1, chunks.count())
+    partitions = max(1, chunks.count())  # a partition then counts about as many sequences as a chunk has
 
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
