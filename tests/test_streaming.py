@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from transitlake.operators import cleaning, positions
 from transitlake.streaming import loads, rollups
 
@@ -77,3 +79,43 @@ def test_maintained_aggregates_take_late_reports(spark, scratch_dir):
     state = {r.veiculo: r.timestamp for r in results["state"].collect()}
     # The stale 30 November report of vehicle 30193 arrives last and does not win.
     assert state["30193"] == dt.datetime(2024, 12, 1, 8, 15)
+
+
+AGGREGATES = {
+    "sliding": (rollups.sliding_partial, rollups.sliding_final),
+}
+
+
+@pytest.mark.parametrize("kind", AGGREGATES)
+def test_days_are_recomputed_once_per_run(spark, scratch_dir, kind):
+    base = os.path.join(scratch_dir, f"once-{kind}")
+    batches = _batches(spark)
+    partial_fn, final_fn = AGGREGATES[kind]
+    recomputed = []
+
+    def run():
+        stream = loads.read_landed(spark, f"{base}/landing", batches[0].schema, max_files=1)
+        rollups.maintain(stream, partial_fn, lambda rows: recomputed.append(1) or final_fn(rows), f"{base}/table", f"{base}/ckpt")
+
+    for i, b in enumerate(batches):
+        b.coalesce(1).write.parquet(f"{base}/landing/{i:05d}")
+    run()
+    assert len(recomputed) == 1  # for three micro-batches
+    run()
+    assert len(recomputed) == 1  # nothing new
+    everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    assert _rows(rollups.read_result(spark, f"{base}/table").drop("dia")) == _rows(final_fn(partial_fn(everything)).drop("dia"))
+
+
+def test_sliding_windows_cross_midnight(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "midnight")
+    landed = _snapshot(spark, 1, 2, [("105;20241201235900;-19", "950163;-43", "971882;30193;0;6"),
+                                     ("105;20241202000100;-19", "950163;-43", "971882;30193;0;6"),
+                                     ("105;20241202000600;-19", "950163;-43", "971882;30194;0;6")])
+    landed.write.parquet(f"{base}/landing/00000")
+    stream = loads.read_landed(spark, f"{base}/landing", landed.schema, max_files=1)
+    result = rollups.maintain_line_activity(spark, stream, f"{base}/table", f"{base}/ckpt")
+    at = lambda day, hour, minute: dt.datetime(2024, 12, day, hour, minute)
+    assert {(r.window_start, r.window_end, r.reports, r.veiculos) for r in result.collect()} == {
+        (at(1, 23, 45), at(2, 0, 0), 1, 1), (at(1, 23, 50), at(2, 0, 5), 2, 1), (at(1, 23, 55), at(2, 0, 10), 3, 2),
+        (at(2, 0, 0), at(2, 0, 15), 2, 2), (at(2, 0, 5), at(2, 0, 20), 1, 1)}

@@ -1,14 +1,16 @@
 """Aggregates kept up to date from a stream, with late data and exact distinct counts.
 
 Streaming aggregations cannot count distinct values exactly, and a watermark
-would drop late reports.  Each micro-batch therefore writes a small partial
+would drop late reports.  Each micro-batch therefore only writes a small partial
 aggregate (per day and key, with vehicles kept as a key) into its own folder
-``partials/batch_id=<n>/dia=<day>``, then recomputes only the days that batch
-touched from all partials of those days and replaces those day partitions of
-the result table (dynamic partition overwrite).
-
-Both writes are idempotent: a replayed batch overwrites its own partials
-folder and recomputes the same days, so restarts neither drop nor double-count.
+``partials/batch_id=<n>/dia=<day>``.  Once the available input is taken in, the days
+that its batches touched are recomputed from all partials of those days and replace
+those day partitions of the result table (dynamic partition overwrite).  A day is
+thus recomputed once per run, however many batches its reports came in.
+
+All writes are idempotent: a replayed batch overwrites its own partials folder, and a
+numbered record tells up to which batch the result is complete, so a run that stopped
+before this record recomputes the same days.  Restarts neither drop nor double-count.
 Late reports simply touch an older day, which is then recomputed.
 """
 
@@ -20,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from transitlake.operators.cleaning import clean_positions
+from transitlake.operators.cleaning import clean_positions, decoded_once
 from transitlake.operators.joins import broadcast_if_small
 from transitlake.operators.positions import grid_keys
 from transitlake.plans.tables import read_pointer, write_pointer
-from transitlake.storage import path_exists
+from transitlake.storage import list_dirs, path_exists, write_by_date
 
 DAY = "dia"
 
@@ -37,25 +39,10 @@ def maintain(stream: DataFrame, partial_fn: Callable[[DataFrame], DataFrame],
     column; ``final_fn`` maps all partial rows of some days to result rows
     carrying ``dia``.
     """
-    partials, result = f"{root}/partials", f"{root}/result"
+    partials = f"{root}/partials"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        part = partial_fn(batch)
-        part.write.mode("overwrite").partitionBy(DAY).parquet(f"{partials}/batch_id={batch_id}")
-        schema = StructType(list(part.schema.fields) + [StructField("batch_id", LongType())])
-        stored = spark.read.schema(schema).parquet(partials)
-        touched = stored.where(F.col("batch_id") == batch_id).select(F.col(DAY).alias("touched")).distinct()
-        if touched.isEmpty():
-            return
-        rows = stored.join(broadcast_if_small(touched), F.col(DAY).eqNullSafe(F.col("touched")), "left_semi")
-        (
-            final_fn(rows.drop("batch_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY)
-            .parquet(result)
-        )
+        write_by_date(partial_fn(batch), f"{partials}/batch_id={batch_id}", DAY, replace_all=True)
 
     query = (
         stream.writeStream.foreachBatch(process)
@@ -64,6 +51,23 @@ def maintain(stream: DataFrame, partial_fn: Callable[[DataFrame], DataFrame],
         .start()
     )
     query.awaitTermination()
+    spark = stream.sparkSession
+    refresh_days(spark, partial_fn(spark.createDataFrame([], stream.schema)).schema, final_fn, root)
+
+
+def refresh_days(spark: SparkSession, schema: StructType, final_fn: Callable[[DataFrame], DataFrame], root: str) -> None:
+    """Recompute the days of ``root/result`` touched by batches that it doesn't hold yet; ``schema`` is that of the partials."""
+    partials = f"{root}/partials"
+    batches = [int(name.partition("=")[2]) for name in list_dirs(spark, partials) if name.startswith("batch_id=")]
+    record = read_pointer(spark, root)
+    held = -1 if record is None else int(record["batch_id"])
+    if max(batches, default=-1) <= held:
+        return
+    stored = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(partials)
+    touched = stored.where(F.col("batch_id") > held).select(F.col(DAY).alias("touched")).distinct()
+    rows = stored.join(broadcast_if_small(touched), F.col(DAY).eqNullSafe(F.col("touched")), "left_semi")
+    write_by_date(final_fn(rows.drop("batch_id")), f"{root}/result", DAY)
+    write_pointer(spark, root, {"batch_id": max(batches)})
 
 
 def read_result(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
@@ -118,20 +122,21 @@ WINDOW_SLIDE = "5 minutes"
 
 
 def sliding_partial(batch: DataFrame) -> DataFrame:
-    clean = clean_positions(batch).where(F.col("timestamp").isNotNull())
-    w = F.window("timestamp", WINDOW_LENGTH, WINDOW_SLIDE)
-    return (
-        clean.groupBy(w.alias("w"), "linha", "veiculo")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "linha", "veiculo", "n",
-            F.to_date(F.col("w.start")).alias(DAY),
-        )
-    )
+    """Reports per step of the windows, line and vehicle, under every day on which a window with this step starts.
+
+    All reports of a step fall in the same windows, so these are only told apart when a day is recomputed.
+    """
+    reports = decoded_once(clean_positions(batch), "timestamp", "linha", "veiculo").where(F.col("timestamp").isNotNull())
+    steps = reports.groupBy(F.window("timestamp", WINDOW_SLIDE).start.alias("step"), "linha", "veiculo").agg(
+        F.count(F.lit(1)).alias("n"))
+    first = F.col("step") + F.expr(f"INTERVAL {WINDOW_SLIDE}") - F.expr(f"INTERVAL {WINDOW_LENGTH}")
+    return steps.withColumn(DAY, F.explode(F.array_distinct(F.array(F.to_date("step"), F.to_date(first)))))
 
 
 def sliding_final(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(DAY, "window_start", "window_end", "linha").agg(
+    windows = rows.select(DAY, F.window("step", WINDOW_LENGTH, WINDOW_SLIDE).alias("w"), "linha", "veiculo", "n").where(
+        F.to_date("w.start") == F.col(DAY))
+    return windows.groupBy(DAY, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "linha").agg(
         F.sum("n").alias("reports"), F.count_distinct("veiculo").alias("veiculos")
     )
 
