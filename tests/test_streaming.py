@@ -6,6 +6,7 @@ import os
 import pytest
 
 from transitlake.operators import cleaning, positions
+from transitlake.plans.tables import read_pointer
 from transitlake.streaming import loads, rollups
 
 UTC = dt.timezone.utc
@@ -119,3 +120,13 @@ def test_sliding_windows_cross_midnight(spark, scratch_dir):
     assert {(r.window_start, r.window_end, r.reports, r.veiculos) for r in result.collect()} == {
         (at(1, 23, 45), at(2, 0, 0), 1, 1), (at(1, 23, 50), at(2, 0, 5), 2, 1), (at(1, 23, 55), at(2, 0, 10), 3, 2),
         (at(2, 0, 0), at(2, 0, 15), 2, 2), (at(2, 0, 5), at(2, 0, 20), 1, 1)}
+
+
+def test_micro_batches_follow_bytes_not_files(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "bytes")
+    batches = _batches(spark)
+    for i, b in enumerate(batches):
+        b.repartition(4).write.parquet(f"{base}/landing/{i:05d}")
+    stream = loads.read_landed(spark, f"{base}/landing", batches[0].schema, max_bytes=1 << 30)
+    rollups.maintain_vehicle_state(spark, stream, f"{base}/state", f"{base}/ckpt")
+    assert read_pointer(spark, f"{base}/state/state")["version"] == 0  # one batch took all files

@@ -155,7 +155,7 @@ def latest_states(clean: DataFrame) -> DataFrame:
     """One row per vehicle: its latest report by (timestamp, snapshot_id, record_id), as a struct."""
     has_vehicle = F.col("veiculo").isNotNull() & (F.col("veiculo") != "")
     return (
-        clean.where(F.col("timestamp").isNotNull() & has_vehicle)
+        decoded_once(clean).where(F.col("timestamp").isNotNull() & has_vehicle)
         .groupBy("veiculo")
         .agg(F.max(F.struct(*STATE_FIELDS)).alias("s"))
     )
