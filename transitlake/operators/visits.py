@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions import clock_minutes, haversine_m, normal_line_code, strict_clock, vehicle_number, wall_seconds
+from transitlake.operators.cleaning import decoded_once
 from transitlake.operators.joins import broadcast_if_small
 from transitlake.operators.positions import has_vehicle
 from transitlake.operators.tracks import previous_report, running_count, stored_sequences, with_bucket_key
@@ -33,17 +34,18 @@ def _nearby(stop: Column) -> Column:
     return close & (haversine_m(F.col("lat"), F.col("lon"), stop.lat, stop.lon) <= AT_STOP_M)
 
 
-def stop_visits(clean: DataFrame, routes: DataFrame) -> DataFrame:
-    """Every visit of a vehicle to a stop of its line, with its track: successive reports that are all at the stop.
-
-    Of several positions reported for one moment the one with the smallest latitude, then longitude, counts.
-    """
-    reports = (
-        clean.where(F.col("linha").isNotNull() & F.col("timestamp").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull() & has_vehicle())
+def reported_moments(clean: DataFrame) -> DataFrame:
+    """One position per vehicle, line and moment: of several the one with the smallest latitude, then longitude."""
+    return (
+        decoded_once(clean).where(F.col("linha").isNotNull() & F.col("timestamp").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull() & has_vehicle())
         .groupBy("veiculo", normal_line_code("linha").alias("linha"), "timestamp").agg(F.min(F.struct("lat", "lon")).alias("p"))
         .select("veiculo", "linha", "timestamp", "p.lat", "p.lon")
     )
-    at = reports.join(broadcast_if_small(known_stops(routes)), "linha").select(
+
+
+def stop_visits(clean: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every visit of a vehicle to a stop of its line, with its track: successive reports that are all at the stop."""
+    at = reported_moments(clean).join(broadcast_if_small(known_stops(routes)), "linha").select(
         F.struct("veiculo", "linha").alias("serie"), "timestamp",
         F.array_distinct(F.transform(F.filter("stops", _nearby), lambda s: s.stop_id)).alias("paradas"))
     linked = previous_report(stored_sequences(with_bucket_key(at), "serie"), "serie", ["timestamp"], ["timestamp", "paradas"])
@@ -98,12 +100,14 @@ def travel_matrix(visits: DataFrame, start: str = FIRST_DEPARTURE) -> DataFrame:
 
     Each round lets everybody who reached a stop earlier than before board what leaves there later, and ride to
     all further stops of the track.  Only improvements go into the next round, which ends when there are none.
-    A vehicle matters to a passenger only from the first stop at which they can board it.
+    A vehicle matters to a passenger only from the first stop at which they can board it, and visits that end
+    before ``start`` matter to nobody.
     """
     dia = F.to_date("chegada")
-    rides = scratch_table(visits.where(dia == F.to_date("saida")).select(
-        dia.alias("dia"), F.struct("veiculo", "linha", "trajeto").alias("carro"), "parada", "chegada", "saida"), "rides")
     moment = F.to_timestamp_ntz(F.concat(F.col("dia").cast("string"), F.lit(f" {start}:00")))
+    rides = scratch_table(visits.where(dia == F.to_date("saida")).select(
+        dia.alias("dia"), F.struct("veiculo", "linha", "trajeto").alias("carro"), "parada", "chegada", "saida"
+    ).where(F.col("saida") >= moment), "rides")
     reached = rides.select("dia", F.col("parada").alias("origem"), "parada", moment.alias("hora")).distinct()
     best = improved = scratch_table(reached, "reached")
     boards, leaves = rides.select("dia", "carro", "parada", "saida"), rides.select("dia", "carro", F.col("parada").alias("destino"), "chegada")
