@@ -83,6 +83,7 @@ def test_maintained_aggregates_take_late_reports(spark, scratch_dir):
 
 
 AGGREGATES = {
+    "active": (rollups.active_partial, rollups.active_final),
     "grid": (rollups.grid_partial, rollups.grid_final),
     "sliding": (rollups.sliding_partial, rollups.sliding_final),
 }
