@@ -154,6 +154,12 @@ def test_language_model_is_normalised(documents):
         assert rows[doc_id].base_score == pytest.approx(base) and rows[doc_id].n_tokens == len(words) and rows[doc_id].score < 0
 
 
+def test_language_model_does_not_shuffle_answers(documents, capsys):
+    language_model.score(documents, F.col("doc_id") % 10 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_language_model_backs_off_order_by_order(documents, order):
     texts = {r[0]: re.findall(r"[^\x20\x09-\x0D]+", (r[1] or "").lower()) + ["\n"] for r in _documents()}
