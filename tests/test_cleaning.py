@@ -2,9 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from transitlake.functions import lenient_int, parse_compact_timestamp, parse_dmy, snap_to_grid, vehicle_number
+from transitlake.functions import lenient_int, parse_compact_timestamp, parse_dmy, plain_number, snap_to_grid, vehicle_number
 from transitlake.operators import cleaning, positions, trips
 
 POSITION_ROWS = [
@@ -183,3 +184,18 @@ def test_coordinates_take_plain_numbers_only(spark):
 def test_vehicle_text_must_be_all_digits(spark):
     df = spark.createDataFrame([("30193",), ("30193\n",), (" 7",), ("",), (None,), ("007",)], "v string")
     assert [r[0] for r in df.select(vehicle_number("v")).collect()] == [30193, None, None, None, None, 7]
+
+
+def test_numbers_are_plain_decimals(spark):
+    good = {"-19.95": -19.95, "1e3": 1000.0, "1E-2": 0.01, " 5 ": 5.0, "5.": 5.0, "-.5": -0.5}
+    bad = ["5d", "5f", "0x1p3", "0x1", "NaN", "inf", "-Infinity", "1e", "e", ".", "1.2.3", "", None]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string").select("t", plain_number("t").alias("x")).collect()
+    assert {r.t: r.x for r in rows} == good | dict.fromkeys(bad)
+
+
+@pytest.mark.parametrize("cell", [0.01, 0.0025, 0.00125])
+def test_grid_edges_equal_the_rounded_product(spark, cell):
+    x = F.col("x")
+    points = spark.range(-400_000, 400_000, 7).select((F.col("id") / 10_000).alias("x")).unionByName(
+        spark.createDataFrame([(1.5e9,), (-3.7e14,), (1e30,), (float("nan"),), (None,)], "x double"))
+    assert points.where(~snap_to_grid("x", cell).eqNullSafe(F.round(F.floor(x / cell) * F.lit(cell), 4))).isEmpty()

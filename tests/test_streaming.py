@@ -132,3 +132,8 @@ def test_micro_batches_follow_bytes_not_files(spark, scratch_dir):
     stream = loads.read_landed(spark, f"{base}/landing", batches[0].schema, max_bytes=1 << 30)
     rollups.maintain_vehicle_state(spark, stream, f"{base}/state", f"{base}/ckpt")
     assert read_pointer(spark, f"{base}/state/state")["version"] == 0  # one batch took all files
+
+
+def test_grid_batches_are_stored_without_a_shuffle(spark, capsys):
+    rollups.grid_partial(_batches(spark)[2]).explain()
+    assert "Exchange" not in capsys.readouterr().out

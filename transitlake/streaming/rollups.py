@@ -1,8 +1,8 @@
 """Aggregates kept up to date from a stream, with late data and exact distinct counts.
 
 Streaming aggregations cannot count distinct values exactly, and a watermark
-would drop late reports.  Each micro-batch therefore only writes a small partial
-aggregate (per day and key, with vehicles kept as a key) into its own folder
+would drop late reports.  Each micro-batch therefore only writes partial rows
+(per day and key, with vehicles kept as a key) into its own folder
 ``partials/batch_id=<n>/dia=<day>``.  Once the available input is taken in, the days
 that its batches touched are recomputed from all partials of those days and replace
 those day partitions of the result table (dynamic partition overwrite).  A day is
@@ -32,17 +32,18 @@ DAY = "dia"
 
 
 def maintain(stream: DataFrame, partial_fn: Callable[[DataFrame], DataFrame],
-             final_fn: Callable[[DataFrame], DataFrame], root: str, checkpoint: str) -> None:
+             final_fn: Callable[[DataFrame], DataFrame], root: str, checkpoint: str, gather: bool = True) -> None:
     """Run ``stream`` to the end of its available input, keeping ``root/result`` up to date.
 
     ``partial_fn`` maps a micro-batch to partial rows carrying a ``dia``
     column; ``final_fn`` maps all partial rows of some days to result rows
-    carrying ``dia``.
+    carrying ``dia``.  Without ``gather`` partial rows are stored by the tasks
+    that made them: reports land nearly in order, so a task has few days.
     """
     partials = f"{root}/partials"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_by_date(partial_fn(batch), f"{partials}/batch_id={batch_id}", DAY, replace_all=True)
+        write_by_date(partial_fn(batch), f"{partials}/batch_id={batch_id}", DAY, replace_all=True, gather=gather)
 
     query = (
         stream.writeStream.foreachBatch(process)
@@ -96,12 +97,12 @@ def maintain_active_vehicles(spark: SparkSession, stream: DataFrame, root: str,
 # ---- hourly density grid
 
 def grid_partial(batch: DataFrame) -> DataFrame:
-    return (
-        grid_keys(clean_positions(batch))
-        .groupBy("hora", "grid_lat", "grid_lon", "veiculo")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn(DAY, F.to_date("hora"))
-    )
+    """Hour, cell and vehicle of every report, each counting once.
+
+    A vehicle crosses a cell within minutes, so counting its reports here would shuffle most of them a time more than
+    the recomputed day does.
+    """
+    return grid_keys(clean_positions(batch)).withColumns({"n": F.lit(1).cast("long"), DAY: F.to_date("hora")})
 
 
 def grid_final(rows: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def grid_final(rows: DataFrame) -> DataFrame:
 
 
 def maintain_density_grid(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    maintain(stream, grid_partial, grid_final, root, checkpoint)
+    maintain(stream, grid_partial, grid_final, root, checkpoint, gather=False)
     return read_result(spark, root).select("hora", "grid_lat", "grid_lon", "pontos", "veiculos_distintos")
 
 
