@@ -186,6 +186,20 @@ def test_vehicle_text_must_be_all_digits(spark):
     assert [r[0] for r in df.select(vehicle_number("v")).collect()] == [30193, None, None, None, None, 7]
 
 
+def test_packed_text_is_split_once_for_a_time(spark, capsys):
+    raw = spark.createDataFrame([("105;20241201081500;-19",)], "c1 string")
+    raw.select(parse_compact_timestamp(F.get(F.split("c1", ";", -1), 1))).explain("codegen")
+    assert capsys.readouterr().out.count(".split(") == 1
+
+
+def test_times_need_fourteen_digits_of_a_real_instant(spark):
+    good = {"20241201081559": dt.datetime(2024, 12, 1, 8, 15, 59), "09991201081559": dt.datetime(999, 12, 1, 8, 15, 59)}
+    bad = ["20241201081560", "09991201081560", "20240230000000", "20241201240000", "2024120108150", "202412010815000", " 2024120108150",
+           "+2024120108150", "2024120108150.", "2024-12-01 08:15:00", "99999999999999999999", "n/a", "", None]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string").select("t", parse_compact_timestamp("t").alias("ts")).collect()
+    assert {r.t: r.ts for r in rows} == good | dict.fromkeys(bad)
+
+
 def test_numbers_are_plain_decimals(spark):
     good = {"-19.95": -19.95, "1e3": 1000.0, "1E-2": 0.01, " 5 ": 5.0, "5.": 5.0, "-.5": -0.5}
     bad = ["5d", "5f", "0x1p3", "0x1", "NaN", "inf", "-Infinity", "1e", "e", ".", "1.2.3", "", None]
